@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -62,7 +62,7 @@ def _log_once(spark: SparkSession, df_factory: Callable[[], DataFrame], path: st
     return spark.read.parquet(path)
 
 
-APPENDED_BARS = PRICE_TABLE.add("landed_at", VENDOR_BARS["landed_at"].dataType)
+APPENDED_BARS = T.StructType(PRICE_TABLE.fields + [T.StructField("landed_at", T.TimestampNTZType())])
 
 
 def process_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, asset: DataFrame,
@@ -121,7 +121,6 @@ def appended_bars(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every landed row a price stream has rejected, with its reason."""
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("ts", T.StringType()),
                            T.StructField("landed_at", T.TimestampNTZType()), T.StructField("reason", T.StringType())])
     return read_batch_log(spark, state_dir, "rejects", schema).select("ticker", "ts", "landed_at", "reason")
