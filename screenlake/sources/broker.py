@@ -18,10 +18,11 @@ EXPORT_WIDTH = len(BROKER_EXPORT_COLUMNS)
 def read_broker_exports(spark: SparkSession, path: str, account_pattern: str = r"(\d+)") -> DataFrame:
     """Read export CSVs as text; ``account_id`` is taken from each file name.
 
+    Fields are quoted the standard way (a quote inside a quoted field is doubled).
     Empty fields are NULL and quoting is removed; other text is kept exactly.
     """
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    raw = (spark.read.schema(BROKER_EXPORT_TEXT).option("header", True).option("mode", "FAILFAST")
+    raw = (spark.read.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
            .option("enforceSchema", True).csv(path))
     account = F.regexp_extract(F.col("_metadata.file_name"), account_pattern, 1).try_cast("bigint")
     return raw.select(account.alias("account_id"), *BROKER_EXPORT_COLUMNS)

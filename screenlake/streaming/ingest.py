@@ -259,7 +259,7 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
 def trade_stream(spark: SparkSession, export_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Broker export CSVs as a stream of 19 positional text columns, one export per batch."""
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    raw = (spark.readStream.schema(BROKER_EXPORT_TEXT).option("header", True).option("mode", "FAILFAST")
+    raw = (spark.readStream.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
            .option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
     account = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1).try_cast("bigint")
     return raw.select(account.alias("account_id"), *BROKER_EXPORT_TEXT.fieldNames())

@@ -76,3 +76,11 @@ def test_times_and_dates(spark):
     got = [tuple(r) for r in df.select(canonical_time("t"), day_first_date("d")).collect()]
     assert got == [("09:05:00", dt.date(2024, 1, 5)), ("09:05:07", dt.date(2024, 1, 5)), (None, None),
                    (None, None), (None, None)]
+
+
+def test_doubled_quotes_inside_fields(spark, scratch):
+    # An invented product name holding quotes and a comma.
+    line = '05-01-2024,09:05,"Uledro ""Robotics & AI"", Holdings",XS0000000001,,,10,12.345,,,,-123.45,,,-2.00,,,,'
+    write(f"{scratch}/exports", "9.csv", EXPORT.splitlines()[0] + "\n" + line + "\n")
+    (row,) = read_broker_exports(spark, f"{scratch}/exports").collect()
+    assert row.product == 'Uledro "Robotics & AI", Holdings' and row.isin == "XS0000000001"
