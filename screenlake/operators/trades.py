@@ -38,9 +38,9 @@ def normalize_trades(export: DataFrame) -> DataFrame:
         canonical_time("trade_time").alias("time"),
         F.col("isin"),
         F.col("quantity").try_cast(T.LongType()).alias("quantity"),
-        _double("price").alias("price"),
-        _double("value").alias("value"),
-        F.abs(_double("fee")).alias("fee"),
+        F.col("price").try_cast(T.DoubleType()).alias("price"),
+        F.col("value").try_cast(T.DoubleType()).alias("value"),
+        F.abs(F.col("fee").try_cast(T.DoubleType())).alias("fee"),
     )
 
 
