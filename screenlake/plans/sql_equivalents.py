@@ -271,6 +271,28 @@ FROM watchlist w LEFT JOIN watched x USING (watchlist_id) GROUP BY w.watchlist_i
 
 DAILY_DIGEST = f"WITH {_BARS}, {_series()}, {_SNAPSHOT}, {_WATCHED} {_DIGEST_SELECT}"
 
+
+def bars_of(prices_sql: str) -> str:
+    """A ``bars`` CTE (one bar per asset and date) over any query returning price-table rows."""
+    return _BARS.replace("FROM price_history WHERE", f"FROM ({prices_sql}) WHERE")
+
+
+def snapshot_over(prices_sql: str) -> str:
+    """Each asset's latest unrounded indicators over the price rows of ``prices_sql``."""
+    return f"WITH {bars_of(prices_sql)}, {_series()}, {_SNAPSHOT} SELECT * FROM snapshot"
+
+
+def digest_over(prices_sql: str) -> str:
+    """The per-watchlist digest (as of 2025-06-30) over the price rows of ``prices_sql``."""
+    return f"WITH {bars_of(prices_sql)}, {_series()}, {_SNAPSHOT}, {_WATCHED} {_DIGEST_SELECT}"
+
+
+WATCHED_SNAPSHOT = f"""WITH {_BARS}, {_series()}, {_SNAPSHOT}
+SELECT s.asset_id, a.ticker, s.date, s.sma_5, s.sma_10, s.rsi FROM snapshot s JOIN asset a USING (asset_id)
+WHERE a.ticker IN (SELECT unnest(tickers) FROM watchlist)"""
+
+WATCHLIST_POSITIONS = f"WITH {_POSITIONS} SELECT * FROM positions"
+
 # Broker trades ----------------------------------------------------------------------
 
 _PARSED_TRADES = r"""
