@@ -71,7 +71,7 @@ def load_prices(spark: SparkSession, landed: DataFrame, asset: DataFrame, price_
     written on every run.  Stored bars are never corrected: the first write wins.
     Returns the appended rows; a second run over the same input appends nothing.
     """
-    winners = price_candidates(spark, landed, asset, rejects_location, period, as_of).checkpoint()
+    winners = price_candidates(spark, landed, asset, rejects_location, period, as_of)
     stored = read_stored(spark, price_table, PRICE_TABLE)
     new = new_prices(winners, stored, date_bounds(winners)).checkpoint()
     append_rows(new, price_table)
@@ -79,10 +79,13 @@ def load_prices(spark: SparkSession, landed: DataFrame, asset: DataFrame, price_
 
 
 def append_indicator_rows(spark: SparkSession, rows: DataFrame, indicator_table: Location) -> DataFrame:
-    """Append rounded indicator rows whose (asset_id, date) is not in the history; return them."""
-    rows = rows.select(*INDICATOR_COLUMNS).checkpoint()
+    """Append rounded indicator rows whose (asset_id, date) is not in the history; return them.
+
+    Snapshot dates run from each stale asset's last bar to today, so a date bound
+    would prune little; the probe is a plain anti-join on (asset_id, date).
+    """
     history = read_stored(spark, indicator_table, INDICATOR_TABLE)
-    new = new_indicators(rows, history, date_bounds(rows)).checkpoint()
+    new = new_indicators(rows.select(*INDICATOR_COLUMNS), history).checkpoint()
     append_rows(new, indicator_table)
     return new
 
