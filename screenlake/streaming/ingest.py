@@ -67,19 +67,28 @@ APPENDED_BARS = T.StructType(PRICE_TABLE.fields + [T.StructField("landed_at", T.
 
 def process_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, asset: DataFrame,
                         price_table: Location, state_dir: str) -> DataFrame:
-    """Apply the price load rules to one micro-batch; return the rows it appended (with landed_at)."""
-    def appended() -> DataFrame:
+    """Apply the price load rules to one micro-batch; return the rows it appended (with landed_at).
+
+    On a batch's first execution its log holds only keys the table lacked, so the
+    log is appended as it is.  A replay (the log was already complete) appends
+    only the logged keys the table still lacks.
+    """
+    log_path = _batch_path(state_dir, "appended", batch_id)
+    replay = path_exists(spark, f"{log_path}/_SUCCESS")
+    if not replay:
         resolved = check_and_resolve_bars(batch, asset).checkpoint()
         bar_rejects(resolved).write.mode("overwrite").parquet(_batch_path(state_dir, "rejects", batch_id))
-        winners = first_landed_bars(accepted_bars(resolved)).checkpoint()
+        winners = first_landed_bars(accepted_bars(resolved))
         stored = read_stored(spark, price_table, PRICE_TABLE)
         new_keys = new_prices(winners, stored, date_bounds(winners)).select("asset_id", "date")
-        return winners.join(new_keys, ["asset_id", "date"], "left_semi").select(*PRICE_COLUMNS, "landed_at")
-
-    log = _log_once(spark, appended, _batch_path(state_dir, "appended", batch_id))
-    stored = read_stored(spark, price_table, PRICE_TABLE)
-    missing = new_prices(log.select(*PRICE_COLUMNS), stored).checkpoint()
-    append_rows(missing, price_table)
+        (winners.join(new_keys, ["asset_id", "date"], "left_semi").select(*PRICE_COLUMNS, "landed_at")
+         .write.mode("overwrite").parquet(log_path))
+    log = spark.read.schema(APPENDED_BARS).parquet(log_path)
+    if replay:
+        stored = read_stored(spark, price_table, PRICE_TABLE)
+        append_rows(new_prices(log.select(*PRICE_COLUMNS), stored).checkpoint(), price_table)
+    else:
+        append_rows(log.select(*PRICE_COLUMNS), price_table)
     return log
 
 
@@ -205,14 +214,11 @@ def streaming_signal_alerts(spark: SparkSession, landed_dir: str, asset: DataFra
                             state_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Ingest bars and log the signals each appended bar raises, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored_before = read_stored(spark, price_table, PRICE_TABLE)
-        alerts_path = _batch_path(state_dir, "alerts", batch_id)
-        if not path_exists(spark, f"{alerts_path}/_SUCCESS"):
-            stored_before = stored_before.checkpoint()
         appended = process_price_batch(spark, batch, batch_id, asset, price_table, state_dir)
-        _log_once(spark, lambda: signals_for_new_bars(
-            stored_before.join(appended.select("asset_id", "date"), ["asset_id", "date"], "left_anti"),
-            appended), alerts_path)
+        # The table before this batch is the table now without the batch's own keys, which were new.
+        before = read_stored(spark, price_table, PRICE_TABLE).join(
+            appended.select("asset_id", "date"), ["asset_id", "date"], "left_anti")
+        _log_once(spark, lambda: signals_for_new_bars(before, appended), _batch_path(state_dir, "alerts", batch_id))
 
     return _run(price_stream(spark, landed_dir, files_per_batch=files_per_batch), handle,
                 f"{state_dir}/checkpoint", available_now)
