@@ -26,7 +26,7 @@ from screenlake.operators.signals import (
 )
 from screenlake.operators.assets import watched_tickers
 from screenlake.operators.trades import accepted_trades, check_trades, trade_rejects
-from screenlake.schemas import INDICATOR_COLUMNS, PRICE_COLUMNS, PRICE_TABLE, INDICATOR_TABLE, TRADE_TABLE
+from screenlake.schemas import INDICATOR_COLUMNS, INDICATOR_TABLE, PRICE_TABLE, TRADE_TABLE
 from screenlake.sources.tables import Location, append_rows, read_stored
 from screenlake.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from screenlake.sources.staged import write_staged_bars

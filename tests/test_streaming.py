@@ -1,12 +1,10 @@
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
 from screenlake.operators import indicators as I
-from screenlake.operators.signals import signals_met
 from screenlake.plans import jobs
-from screenlake.schemas import PRICE_COLUMNS, PRICE_TABLE, TRADE_TABLE, VENDOR_BARS
+from screenlake.schemas import PRICE_TABLE, TRADE_TABLE, VENDOR_BARS
 from screenlake.sources.broker import read_broker_exports
 from screenlake.streaming import ingest
 from tests.helpers import money, multiset, weekdays
