@@ -44,13 +44,14 @@ def normalize_trades(export: DataFrame) -> DataFrame:
     )
 
 
-def check_trades(export: DataFrame, asset: DataFrame) -> DataFrame:
+def check_trades(export: DataFrame, asset: DataFrame, fee_fill: float | None = None) -> DataFrame:
     """Parse, round and check every export row, attaching the ISIN's asset ids.
 
     Adds the stored forms (``price`` decimal(10,2), ``value`` decimal(12,2),
     ``fee`` decimal(6,2), ``quantity`` int, rounded half away from zero from the
     shortest decimal text), ``asset_ids`` and ``reason`` (NULL when accepted).
-    One row per export row.
+    One row per export row.  A trade without a fee is rejected unless
+    ``fee_fill`` gives the fee to book for it.
     """
     n = export.select(
         F.col("account_id").cast(T.LongType()).alias("account_id"),
@@ -61,6 +62,8 @@ def check_trades(export: DataFrame, asset: DataFrame) -> DataFrame:
         _double("price").alias("_price"), _double("value").alias("_value"),
         F.abs(_double("fee")).alias("_fee"),
     )
+    if fee_fill is not None:
+        n = n.withColumn("_fee", F.coalesce(F.col("_fee"), F.lit(abs(float(fee_fill)))))
     rounded = {
         "quantity": F.col("_qty").try_cast(T.IntegerType()),
         "price": storage_decimal("_price", PRICE.precision),

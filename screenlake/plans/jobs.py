@@ -42,20 +42,31 @@ def date_bounds(df: DataFrame) -> tuple | None:
     return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
 
 
-def _write_rejects(rejects: DataFrame, location: Location | None, run_id: str) -> None:
+class RejectedRows(ValueError):
+    """Raised by a strict load when its batch holds rows that cannot be stored."""
+
+
+def _write_rejects(rejects: DataFrame, location: Location | None, run_id: str, strict: bool = False) -> None:
+    if strict:
+        reasons = rejects.groupBy("reason").count().collect()
+        if reasons:
+            summary = ", ".join(f"{r['reason']}: {r['count']}" for r in reasons)
+            raise RejectedRows(f"batch not loaded; rejected rows by reason: {summary}")
     if location is not None:
         append_rows(rejects.withColumn("run_id", F.lit(run_id)), location)
 
 
 def price_candidates(spark: SparkSession, landed: DataFrame, asset: DataFrame,
                      rejects_location: Location | None = None, period: str = "max",
-                     as_of: dt.date | str | None = None, run_id: str | None = None) -> DataFrame:
+                     as_of: dt.date | str | None = None, run_id: str | None = None,
+                     strict: bool = False) -> DataFrame:
     """Check landed bars, write their rejects, and return one winning bar per (asset_id, date).
 
     The winner is the earliest landed accepted bar, ties to the smallest values.
+    With ``strict`` any reject raises ``RejectedRows`` before anything is written.
     """
     resolved = check_and_resolve_bars(landed, asset).checkpoint()
-    _write_rejects(bar_rejects(resolved), rejects_location, run_id or _run_id())
+    _write_rejects(bar_rejects(resolved), rejects_location, run_id or _run_id(), strict)
     accepted = accepted_bars(resolved)
     if period != "max":
         accepted = period_filter(accepted, period, as_of)
@@ -64,14 +75,15 @@ def price_candidates(spark: SparkSession, landed: DataFrame, asset: DataFrame,
 
 def load_prices(spark: SparkSession, landed: DataFrame, asset: DataFrame, price_table: Location,
                 rejects_location: Location | None = None, period: str = "max",
-                as_of: dt.date | str | None = None) -> DataFrame:
+                as_of: dt.date | str | None = None, strict: bool = False) -> DataFrame:
     """Load landed vendor bars into the price table, appending only (asset_id, date) keys not stored yet.
 
     Rejects (incomplete, price_out_of_range, volume_invalid, unknown_ticker) are
     written on every run.  Stored bars are never corrected: the first write wins.
     Returns the appended rows; a second run over the same input appends nothing.
+    ``strict`` raises ``RejectedRows`` before any write when a row is rejected.
     """
-    winners = price_candidates(spark, landed, asset, rejects_location, period, as_of)
+    winners = price_candidates(spark, landed, asset, rejects_location, period, as_of, strict=strict)
     stored = read_stored(spark, price_table, PRICE_TABLE)
     new = new_prices(winners, stored, date_bounds(winners)).checkpoint()
     append_rows(new, price_table)
@@ -114,15 +126,18 @@ def indicator_backfill(spark: SparkSession, price_table: Location, indicator_tab
 
 
 def load_trades(spark: SparkSession, exports: DataFrame, asset: DataFrame, booked_table: Location,
-                rejects_location: Location | None = None, match_asset: bool = False) -> DataFrame:
+                rejects_location: Location | None = None, match_asset: bool = False,
+                fee_fill: float | None = None, strict: bool = False) -> DataFrame:
     """Clean broker exports, resolve assets by ISIN and append trades not booked yet.
 
     A trade is new unless a booked row is equal on account, date, time, quantity,
     price, value and fee (plus asset with ``match_asset``).  Equal rows inside
-    one export are all appended, since they can be separate fills.
+    one export are all appended, since they can be separate fills.  ``fee_fill``
+    books trades that have no fee with that fee instead of rejecting them;
+    ``strict`` raises ``RejectedRows`` before any write when a row is rejected.
     """
-    checked = check_trades(exports, asset).checkpoint()
-    _write_rejects(trade_rejects(checked), rejects_location, _run_id())
+    checked = check_trades(exports, asset, fee_fill).checkpoint()
+    _write_rejects(trade_rejects(checked), rejects_location, _run_id(), strict)
     accepted = accepted_trades(checked)
     booked = read_stored(spark, booked_table, TRADE_TABLE)
     new = new_trades(accepted, booked, match_asset, date_bounds(accepted)).checkpoint()

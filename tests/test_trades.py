@@ -84,3 +84,14 @@ def test_doubled_quotes_inside_fields(spark, scratch):
     write(f"{scratch}/exports", "9.csv", EXPORT.splitlines()[0] + "\n" + line + "\n")
     (row,) = read_broker_exports(spark, f"{scratch}/exports").collect()
     assert row.product == 'Uledro "Robotics & AI", Holdings' and row.isin == "XS0000000001"
+
+
+def test_fee_fill_keeps_trades_without_fee_and_strict_raises(spark, scratch, asset):
+    write(f"{scratch}/exports", "42.csv", EXPORT)
+    booked = f"{scratch}/booked"
+    spark.createDataFrame([], TRADE_TABLE).write.parquet(booked)
+    with pytest.raises(jobs.RejectedRows, match="missing_fee: 1"):
+        jobs.load_trades(spark, read_broker_exports(spark, f"{scratch}/exports"), asset, booked, strict=True)
+    assert spark.read.parquet(booked).count() == 0
+    added = jobs.load_trades(spark, read_broker_exports(spark, f"{scratch}/exports"), asset, booked, fee_fill=0.0)
+    assert sorted(r.fee for r in added.collect()) == [money(0), money(1), money(2), money(2)]
