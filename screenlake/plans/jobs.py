@@ -27,7 +27,7 @@ from screenlake.operators.signals import (
 from screenlake.operators.assets import watched_tickers
 from screenlake.operators.trades import accepted_trades, check_trades, trade_rejects
 from screenlake.schemas import INDICATOR_COLUMNS, INDICATOR_TABLE, PRICE_TABLE, TRADE_TABLE
-from screenlake.sources.tables import Location, append_rows, read_stored
+from screenlake.sources.tables import Location, append_rows, path_exists, read_stored
 from screenlake.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from screenlake.sources.staged import write_staged_bars
 
@@ -162,7 +162,7 @@ def daily_screen(spark: SparkSession, landed: DataFrame, asset: DataFrame, watch
 
 
 def replay_daily_runs(spark: SparkSession, landed: DataFrame, asset: DataFrame, price_table: Location,
-                      indicator_table: Location, run_dates: list[dt.date]) -> DataFrame:
+                      indicator_table: Location, run_dates: list[dt.date], log_dir: str | None = None) -> DataFrame:
     """Replay the daily load and indicator run for each date, strictly in order.
 
     Run D loads the rows landed before D + 1 day that earlier runs have not seen
@@ -170,7 +170,13 @@ def replay_daily_runs(spark: SparkSession, landed: DataFrame, asset: DataFrame,
     seeing it again changes nothing), then appends each asset's rounded snapshot
     of bars dated on or before D when new.  Returns every appended indicator row
     with its ``run_date``.
+
+    With ``log_dir`` each finished run writes its appended rows under
+    ``run_date=D``; a restarted replay skips the runs already logged and the
+    result is read from the log, so a replay that died part-way can be resumed.
     """
+    if not run_dates:
+        raise ValueError("no run dates given")
     appended = []
     previous_cutoff = None
     for run_date in sorted(run_dates):
@@ -179,18 +185,28 @@ def replay_daily_runs(spark: SparkSession, landed: DataFrame, asset: DataFrame,
         if previous_cutoff is not None:
             window = window.where(F.col("landed_at") >= previous_cutoff)
         previous_cutoff = cutoff
+        run_log = f"{log_dir}/run_date={run_date.isoformat()}" if log_dir else None
+        if run_log and path_exists(spark, f"{run_log}/_SUCCESS"):
+            continue
         load_prices(spark, window, asset, price_table)
         prices = read_stored(spark, price_table, PRICE_TABLE).where(F.col("date") <= F.lit(run_date))
         new = append_indicator_rows(spark, round_indicators(latest_indicators(prices)), indicator_table)
-        appended.append(new.select(F.lit(run_date).alias("run_date"), "asset_id", "date", "sma_5", "sma_10", "rsi"))
-    if not appended:
-        raise ValueError("no run dates given")
+        new = new.select(F.lit(run_date).alias("run_date"), "asset_id", "date", "sma_5", "sma_10", "rsi")
+        if run_log:
+            new.drop("run_date").write.mode("overwrite").parquet(run_log)
+        appended.append(new)
+    if log_dir:
+        logged = spark.read.schema(REPLAY_LOG).parquet(log_dir)
+        return logged.select("run_date", "asset_id", "date", "sma_5", "sma_10", "rsi")
     out = appended[0]
     for df in appended[1:]:
         out = out.unionByName(df)
     return out
 
 
+REPLAY_LOG = "asset_id bigint, date date, sma_5 decimal(10,2), sma_10 decimal(10,2), rsi decimal(5,2), run_date date"
+
+
 def staged_rows(landed: DataFrame) -> DataFrame:
     """Cleaned vendor bars for staging: normalised, rows missing a date, price or volume dropped.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,15 @@ def copy_table(df: DataFrame, location: Location) -> Location:
     return location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a path exists on the cluster file system (a listing; no data is read)."""
+    try:
+        spark.read.format("text").load(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def stored_price_scan(prices: DataFrame) -> DataFrame:
     """Date and close of every stored price row that has an asset id (repeats kept)."""
     return prices.where(prices.asset_id.isNotNull()).select("asset_id", "date", "close_price")

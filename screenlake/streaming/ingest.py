@@ -18,7 +18,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from screenlake.operators.bars import (
     accepted_bars, bar_rejects, check_and_resolve_bars, first_landed_bars, latest_dates_slice, one_bar_per_day,
@@ -31,16 +30,7 @@ from screenlake.plans.jobs import date_bounds
 from screenlake.schemas import (
     BROKER_EXPORT_TEXT, PRICE_COLUMNS, PRICE_TABLE, TRADE_COLUMNS, TRADE_TABLE, VENDOR_BARS,
 )
-from screenlake.sources.tables import Location, append_rows, read_stored
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a path exists on the cluster file system (a listing, no data read)."""
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+from screenlake.sources.tables import Location, append_rows, path_exists, read_stored
 
 
 def _batch_path(state_dir: str, part: str, batch_id: int) -> str:

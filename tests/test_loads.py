@@ -90,3 +90,16 @@ def test_replay_runs_in_order_and_matches_one_load(spark, scratch):
     jobs.load_prices(spark, landed, asset, once)
     cols = ["asset_id", "date", "close_price"]
     assert sorted(spark.read.parquet(prices).select(*cols).collect()) == sorted(spark.read.parquet(once).select(*cols).collect())
+
+
+def test_replay_resumes_from_its_log(spark, scratch):
+    asset, prices, history = setup_tables(spark, scratch)
+    days = [dt.date(2024, 3, d) for d in (5, 6, 7, 8)]
+    landed = spark.createDataFrame([bar("AAA.DE", d, 10.0 + i, dt.datetime(d.year, d.month, d.day, 18))
+                                    for i, d in enumerate(days)], VENDOR_BARS)
+    log = f"{scratch}/log"
+    first = jobs.replay_daily_runs(spark, landed, asset, prices, history, days[:2], log_dir=log).collect()
+    assert sorted(r.run_date for r in first) == days[:2]
+    full = jobs.replay_daily_runs(spark, landed, asset, prices, history, days, log_dir=log).collect()
+    assert sorted((r.run_date, r.date) for r in full) == [(d, d) for d in days]
+    assert spark.read.parquet(history).count() == 4
