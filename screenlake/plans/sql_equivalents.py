@@ -17,25 +17,25 @@ bars AS (
 )"""
 
 
-def _series(source: str = "bars") -> str:
-    """RSI(7), SMA(5), SMA(10) per row of ``source`` (asset_id, date, close_price), on exact cents."""
+def _series(source: str = "bars", key: str = "asset_id") -> str:
+    """RSI(7), SMA(5), SMA(10) per row of ``source`` (key columns, date, close_price), on exact cents."""
     return f"""
 d AS (
-  SELECT asset_id, date, close_price, CAST(round(close_price * 100) AS BIGINT) AS c,
+  SELECT {key}, date, close_price, CAST(round(close_price * 100) AS BIGINT) AS c,
          row_number() OVER w AS rn,
          CAST(round(close_price * 100) AS BIGINT) - lag(CAST(round(close_price * 100) AS BIGINT)) OVER w AS delta
-  FROM {source} WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+  FROM {source} WINDOW w AS (PARTITION BY {key} ORDER BY date)
 ), s AS (
   SELECT *,
     CAST(sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER w7 AS BIGINT) AS g,
     CAST(sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w7 AS BIGINT) AS l,
     CAST(sum(c) OVER w5 AS BIGINT) AS s5, CAST(sum(c) OVER w10 AS BIGINT) AS s10
   FROM d WINDOW
-    w7 AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-    w5 AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
-    w10 AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+    w7 AS (PARTITION BY {key} ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+    w5 AS (PARTITION BY {key} ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w10 AS (PARTITION BY {key} ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 ), series AS (
-  SELECT asset_id, date, close_price, rn, delta, g, l,
+  SELECT {key}, date, close_price, rn, delta, g, l,
     CASE WHEN rn >= 5 THEN CAST(s5 AS DOUBLE) / 500.0 END AS sma_5,
     CASE WHEN rn >= 10 THEN CAST(s10 AS DOUBLE) / 1000.0 END AS sma_10,
     CASE WHEN rn >= 7 AND g + l > 0 THEN 100.0 * CAST(g AS DOUBLE) / CAST(g + l AS DOUBLE) END AS rsi
@@ -293,6 +293,47 @@ WHERE a.ticker IN (SELECT unnest(tickers) FROM watchlist)"""
 
 WATCHLIST_POSITIONS = f"WITH {_POSITIONS} SELECT * FROM positions"
 
+
+def replayed_indicator_rows(run_dates_sql: str) -> str:
+    """Indicator rows a replay of daily runs appends, with the run that appends each.
+
+    Run D sees the stored bars plus every winning landed bar that landed before
+    D + 1 day (first write wins, so a key's stored bar is its earliest landed
+    winner), dated on or before D.  Each asset's rounded snapshot is appended at
+    the first run that produces its (asset_id, date), unless the indicator
+    history already holds that key.  ``run_dates_sql`` returns one ``run_date``
+    column.
+    """
+    return f"""WITH {_ACCEPTED_BARS},
+new_bars AS (
+  SELECT x.* FROM winners x
+  WHERE NOT EXISTS (SELECT 1 FROM price_history p WHERE p.asset_id = x.asset_id AND p.date = x.date)
+), runs AS ({run_dates_sql}),
+visible AS (
+  SELECT r.run_date, p.asset_id, p.date, p.close_price, p.open_price, p.high_price, p.low_price, p.volume
+  FROM runs r JOIN price_history p ON p.date <= r.run_date WHERE p.asset_id IS NOT NULL
+  UNION ALL
+  SELECT r.run_date, n.asset_id, n.date, n.close_price, n.open_price, n.high_price, n.low_price, n.volume
+  FROM runs r JOIN new_bars n ON n.date <= r.run_date AND n.landed_at < r.run_date + INTERVAL 1 DAY
+), bars AS (
+  SELECT run_date, asset_id, date, close_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_date, asset_id, date
+                                 ORDER BY close_price, open_price, high_price, low_price, volume) AS k FROM visible)
+  WHERE k = 1
+), {_series("bars", "run_date, asset_id")},
+snap AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_date, asset_id ORDER BY date DESC) AS lastk
+                 FROM series) WHERE lastk = 1
+), rounded AS (
+  SELECT run_date, asset_id, date, TRY_CAST(CAST(sma_5 AS VARCHAR) AS DECIMAL(10,2)) AS sma_5,
+         TRY_CAST(CAST(sma_10 AS VARCHAR) AS DECIMAL(10,2)) AS sma_10,
+         TRY_CAST(CAST(rsi AS VARCHAR) AS DECIMAL(5,2)) AS rsi FROM snap
+), fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY run_date) AS firstk FROM rounded r
+  WHERE NOT EXISTS (SELECT 1 FROM indicator_history h WHERE h.asset_id = r.asset_id AND h.date = r.date)
+)
+SELECT run_date, asset_id, date, sma_5, sma_10, rsi FROM fresh WHERE firstk = 1"""
+
 # Broker trades ----------------------------------------------------------------------
 
 _PARSED_TRADES = r"""
