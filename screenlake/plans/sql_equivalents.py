@@ -394,3 +394,26 @@ SELECT * FROM accepted_trades t WHERE NOT EXISTS (
   SELECT 1 FROM booked_trades b WHERE b.account_id = t.account_id AND b.asset_id = t.asset_id
     AND b.date = t.date AND b.time = t.time AND b.quantity = t.quantity AND b.price = t.price
     AND b.value = t.value AND b.fee = t.fee)"""
+
+
+SIGNALS_OF_NEW_BARS = f"""WITH {_ACCEPTED_BARS},
+new_bars AS (
+  SELECT x.* FROM winners x
+  WHERE NOT EXISTS (SELECT 1 FROM price_history p WHERE p.asset_id = x.asset_id AND p.date = x.date)
+), stored AS (
+  SELECT asset_id, date, close_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_id, date
+                                 ORDER BY close_price, open_price, high_price, low_price, volume) AS k
+    FROM price_history WHERE asset_id IS NOT NULL) WHERE k = 1
+), seen AS (
+  SELECT b.asset_id AS bar_asset, b.date AS bar_date, s.asset_id, s.date, s.close_price
+  FROM new_bars b JOIN stored s ON s.asset_id = b.asset_id AND s.date <= b.date
+  UNION ALL
+  SELECT b.asset_id, b.date, n.asset_id, n.date, n.close_price
+  FROM new_bars b JOIN new_bars n ON n.asset_id = b.asset_id AND n.date <= b.date AND n.landed_at <= b.landed_at
+), {_series("seen", "bar_asset, bar_date")},
+at_bar AS (SELECT * FROM series WHERE date = bar_date),
+labelled AS (SELECT bar_asset AS asset_id, date, rsi, sma_5, sma_10, {_BANDS} AS band, {_TREND} AS trend FROM at_bar)
+SELECT asset_id, date, band AS signal, rsi, sma_5, sma_10 FROM labelled WHERE band IS NOT NULL
+UNION ALL
+SELECT asset_id, date, trend AS signal, rsi, sma_5, sma_10 FROM labelled WHERE trend IS NOT NULL"""
