@@ -173,7 +173,7 @@ def daily_digest(watched: DataFrame, watchlist: DataFrame, as_of: dt.date | str)
 
     RSI sections hold one ``- TICKER: RSI x.x`` line per asset; trend sections
     join tickers with ', '; an empty section reads 'None'.  The undervalued list
-    is screened but, as in the original e-mail, not shown.
+    is screened (see ``signal_lists``) but not shown in the digest.
     """
     rows = watched.withColumn("_signals", signals_met(watched))
     line = F.concat(F.lit("- "), F.col("ticker"), F.lit(": RSI "), one_decimal("rsi"))

@@ -1,8 +1,7 @@
 """Table schemas and the storage type contract.
 
-Stored money columns are two-decimal decimals; the reference widths are kept:
-prices decimal(10,2), trade values decimal(12,2), fees decimal(6,2), RSI
-decimal(5,2).  External inputs are always read with an explicit schema.
+Stored money columns are two-decimal decimals of fixed widths: prices
+decimal(10,2), trade values decimal(12,2), fees decimal(6,2), RSI decimal(5,2).  External inputs are always read with an explicit schema.
 """
 
 from pyspark.sql import types as T
@@ -58,7 +57,7 @@ INDICATOR_TABLE = T.StructType([
 
 INDICATOR_COLUMNS = [f.name for f in INDICATOR_TABLE.fields]
 
-# Indicator snapshot file: the reference layout, plus an optional trailing asset_id.
+# Indicator snapshot file: date, sma_5, sma_10, rsi, ticker, plus an optional trailing asset_id.
 SNAPSHOT_FILE_COLUMNS = ["date", "sma_5", "sma_10", "rsi", "ticker", "asset_id"]
 SNAPSHOT_FILE_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in SNAPSHOT_FILE_COLUMNS])
 

@@ -1,7 +1,7 @@
 """Indicator snapshot CSV: one file with a header, overwritten by each run.
 
-Columns follow the original layout (date, sma_5, sma_10, rsi, ticker) with an
-optional trailing asset_id.  Missing values may arrive as empty fields, ``NULL``
+Columns are date, sma_5, sma_10, rsi and ticker, with an optional trailing
+asset_id.  Missing values may arrive as empty fields, ``NULL``
 or ``NaN``; all three read back as NULL, never NaN, so no screen can match them.
 """
 
