@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from screenlake.operators.signals import watchlist_positions
@@ -92,3 +93,26 @@ def test_union_by_name_keeps_duplicates_and_nan(spark, scratch):
     assert multiset(out.collect()) == multiset(rows * 2)
     assert union_batches([df, df.select(*reversed(df.columns))]).count() == 4
     assert out.where(F.isnan("close")).count() == 4
+
+
+@pytest.fixture(params=["true", "false"])
+def csv_pruning(spark, request):
+    key = "spark.sql.csv.parser.columnPruning.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_wide_and_narrow_files_read_under_either_pruning_setting(spark, scratch, csv_pruning):
+    with open(f"{scratch}/AAA.DE_20240306.csv", "w") as f:
+        f.write("ts,open,high,low,close,volume,dividends,stock_splits,ticker\n"
+                "2024-03-05 00:00:00+01:00,10.1,10.9,10.0,10.5,1200,0,0,AAA.DE\n")
+    (bar,) = read_vendor_history_files(spark, scratch).collect()
+    assert (bar.ticker, bar.open, bar.close, bar.volume) == ("AAA.DE", 10.1, 10.5, 1200.0)
+    path = f"{scratch}/snap.csv"
+    os.makedirs(path)
+    with open(f"{path}/part-0.csv", "w") as f:
+        f.write("date,sma_5,sma_10,rsi,ticker\n2024-01-15,18.0,,100.0,UP\n")
+    (row,) = read_snapshot_csv(spark, path).collect()
+    assert (row.ticker, row.sma_5, row.sma_10, row.rsi, row.asset_id) == ("UP", 18.0, None, 100.0, None)
