@@ -17,23 +17,27 @@ def date_from_vendor_ts(c: Column | str) -> Column:
 
 
 def day_first_date(c: Column | str) -> Column:
-    """Parse ``d-m-yyyy`` (zero padding optional, four-digit year); invalid days give NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"), F.try_to_date(c, "d-M-yyyy"))
-
+    """Parse ``d-m-yyyy`` (zero padding optional, four-digit year); a day that does not exist gives NULL.
 
-_TIME = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
+    Built from ``split`` and ``make_date`` with the month's length checked first,
+    which avoids formatter exceptions on invalid text.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    parts = F.split(c, "-")
+    day, month, year = (F.get(parts, i).try_cast("int") for i in range(3))
+    valid = (c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$") & (month >= 1) & (month <= 12) & (day >= 1) & (year >= 1))
+    valid = valid & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def canonical_time(c: Column | str) -> Column:
     """``H:mm`` or ``H:mm:ss`` written as ``HH:mm:ss``; unreadable or out-of-range gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    hh = F.regexp_extract(c, _TIME, 1).try_cast("int")
-    mm = F.regexp_extract(c, _TIME, 2).try_cast("int")
-    ss_text = F.regexp_extract(c, _TIME, 3)
-    ss = F.when(ss_text == "", F.lit(0)).otherwise(ss_text.try_cast("int"))
-    ok = c.rlike(_TIME) & (hh < 24) & (mm < 60) & (ss < 60)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", hh, mm, ss))
+    parts = F.split(c, ":")
+    hour, minute = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    second = F.when(F.size(parts) == 3, F.get(parts, 2).try_cast("int")).otherwise(F.lit(0))
+    ok = c.rlike(r"^\d{1,2}:\d{2}(:\d{2})?$") & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(ok, F.format_string("%02d:%02d:%02d", hour, minute, second))
 
 
 def long_date(c: Column | str) -> Column:

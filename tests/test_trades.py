@@ -71,11 +71,15 @@ def test_export_of_another_width_fails(spark, scratch, change):
 
 def test_times_and_dates(spark):
     from screenlake.functions import canonical_time, day_first_date
+    # Invented export values, several of them deliberately malformed.
     df = spark.createDataFrame([("9:05", "5-1-2024"), ("09:05:07", "05-01-2024"), ("24:00", "31-02-2024"),
-                                ("12:60", "2024-13-01"), ("x", "1-1-24")], "t string, d string")
+                                ("12:60", "2024-13-01"), ("x", "1-1-24"), ("", ""), ("1:2:3:4", "1-1"),
+                                ("23:59:59", "29-02-2024"), ("00:00", "29-02-2023"), (None, None),
+                                ("12:30:60", "00-01-2024"), (" 9:05", "01-00-0000")], "t string, d string")
     got = [tuple(r) for r in df.select(canonical_time("t"), day_first_date("d")).collect()]
     assert got == [("09:05:00", dt.date(2024, 1, 5)), ("09:05:07", dt.date(2024, 1, 5)), (None, None),
-                   (None, None), (None, None)]
+                   (None, None), (None, None), (None, None), (None, None), ("23:59:59", dt.date(2024, 2, 29)),
+                   ("00:00:00", None), (None, None), (None, None), (None, None)]
 
 
 def test_doubled_quotes_inside_fields(spark, scratch):
