@@ -14,15 +14,20 @@ from screenlake.schemas import VENDOR_FILE_LEADING
 HISTORY_FILE_NAME = r"^(.*)_\d{8}\.csv$"
 
 
-def read_vendor_history_files(spark: SparkSession, path: str, name_pattern: str = HISTORY_FILE_NAME) -> DataFrame:
+def read_vendor_history_files(spark: SparkSession, path: str, name_pattern: str = HISTORY_FILE_NAME,
+                              with_landing_time: bool = False) -> DataFrame:
     """Read landed history CSVs: the first six columns by position, the ticker from the file name.
 
     Empty fields and NaN read as NULL; columns after the sixth are ignored.
+    ``with_landing_time`` adds ``landed_at``, the file's modification time, so
+    the rows can feed a price load, which keeps the first landed bar per key.
     """
     raw = spark.read.schema(VENDOR_FILE_LEADING).option("header", True).option("mode", "PERMISSIVE").csv(path)
     ticker = F.regexp_extract(F.col("_metadata.file_name"), name_pattern, 1)
+    extra = ([F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")]
+             if with_landing_time else [])
     return raw.select(ticker.alias("ticker"), "ts", *[nan_to_null(c).alias(c) for c in
-                                                      ["open", "high", "low", "close", "volume"]])
+                                                      ["open", "high", "low", "close", "volume"]], *extra)
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

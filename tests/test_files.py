@@ -116,3 +116,18 @@ def test_wide_and_narrow_files_read_under_either_pruning_setting(spark, scratch,
         f.write("date,sma_5,sma_10,rsi,ticker\n2024-01-15,18.0,,100.0,UP\n")
     (row,) = read_snapshot_csv(spark, path).collect()
     assert (row.ticker, row.sma_5, row.sma_10, row.rsi, row.asset_id) == ("UP", 18.0, None, 100.0, None)
+
+
+def test_history_files_feed_a_price_load(spark, scratch):
+    from screenlake.plans import jobs
+    from screenlake.schemas import PRICE_TABLE
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/AAA.DE_20240306.csv", "w") as f:
+        f.write("ts,open,high,low,close,volume,dividends\n2024-03-05 00:00:00+01:00,10.1,10.9,10.0,10.505,1200,0\n")
+    bars = read_vendor_history_files(spark, f"{scratch}/landing", with_landing_time=True)
+    assert bars.columns[-1] == "landed_at" and bars.first().landed_at is not None
+    asset = spark.createDataFrame([(1, "AAA.DE", "XS1")], "asset_id long, ticker string, isin string")
+    table = f"{scratch}/price"
+    spark.createDataFrame([], PRICE_TABLE).write.parquet(table)
+    (row,) = jobs.load_prices(spark, bars, asset, table).collect()
+    assert (row.asset_id, row.date, row.close_price) == (1, dt.date(2024, 3, 5), money(10.51))
