@@ -13,6 +13,11 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
             .where(F.col("ticker").isNotNull()).distinct())
 
 
+def watched_rows(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Rows whose exact ticker any watchlist names (a semi-join; rows never repeat)."""
+    return rows.join(watched_tickers(watchlist), "ticker", "left_semi")
+
+
 def watchlist_prices(prices: DataFrame, asset: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Stored prices of assets whose exact ticker any watchlist names, with that ticker.
 
