@@ -26,9 +26,14 @@ def test_staged_write_replaces_only_written_tickers(spark, scratch):
     write_staged_bars(second, folder)
     back = read_staged_folders(spark, folder).collect()
     assert multiset(back) == multiset(second.collect() + [first.collect()[1]])
-    files = [f for d in os.listdir(folder) if d.startswith("staged_ticker=")
+    files = [os.path.join(folder, d, f) for d in os.listdir(folder) if d.startswith("staged_ticker=")
              for f in os.listdir(os.path.join(folder, d)) if f.endswith(".csv")]
     assert len(files) == 2
+    a_file = next(f for f in files if "staged_ticker=A" in f)
+    with open(a_file) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "date,close_price,open_price,high_price,low_price,volume,ticker"
+    assert [line.split(",")[0] for line in lines[1:]] == ["2024-03-04", "2024-03-05"]
 
 
 def test_staging_files_by_pattern_with_null_token(spark, scratch):
