@@ -15,8 +15,19 @@ from screenlake.schemas import BROKER_EXPORT_COLUMNS, BROKER_EXPORT_TEXT
 EXPORT_WIDTH = len(BROKER_EXPORT_COLUMNS)
 
 
-def read_broker_exports(spark: SparkSession, path: str, account_pattern: str = r"(\d+)") -> DataFrame:
-    """Read export CSVs as text; ``account_id`` is taken from each file name.
+# The account of an export: the digits naming its file, or an ``account_id=<n>`` folder above it.
+ACCOUNT_IN_PATH = r"(?:account_id=(\d+)/[^/]*|/(\d+)\.csv)$"
+
+
+def account_from_path(path_col: str = "_metadata.file_path", pattern: str = ACCOUNT_IN_PATH):
+    """The account id encoded in a file path, as bigint."""
+    path = F.col(path_col)
+    return F.coalesce(F.nullif(F.regexp_extract(path, pattern, 1), F.lit("")),
+                      F.nullif(F.regexp_extract(path, pattern, 2), F.lit(""))).try_cast("bigint")
+
+
+def read_broker_exports(spark: SparkSession, path: str, account_pattern: str = ACCOUNT_IN_PATH) -> DataFrame:
+    """Read export CSVs as text; ``account_id`` is taken from each file's name or folder.
 
     Fields are quoted the standard way (a quote inside a quoted field is doubled).
     Empty fields are NULL and quoting is removed; other text is kept exactly.
@@ -24,5 +35,4 @@ def read_broker_exports(spark: SparkSession, path: str, account_pattern: str = r
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     raw = (spark.read.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
            .option("enforceSchema", True).csv(path))
-    account = F.regexp_extract(F.col("_metadata.file_name"), account_pattern, 1).try_cast("bigint")
-    return raw.select(account.alias("account_id"), *BROKER_EXPORT_COLUMNS)
+    return raw.select(account_from_path(pattern=account_pattern).alias("account_id"), *BROKER_EXPORT_COLUMNS)

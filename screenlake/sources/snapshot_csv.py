@@ -13,6 +13,10 @@ from screenlake.functions import nan_to_null
 from screenlake.schemas import SNAPSHOT_FILE_COLUMNS, SNAPSHOT_FILE_TEXT
 
 
+# Spark's CSV writer trims text by default; tickers and codes must keep their spaces.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_snapshot_csv(snapshot: DataFrame, path: str, with_asset_id: bool = True) -> None:
     """Replace the snapshot file at ``path`` with one CSV part file, with a header.
 
@@ -22,7 +26,7 @@ def write_snapshot_csv(snapshot: DataFrame, path: str, with_asset_id: bool = Tru
     """
     cols = SNAPSHOT_FILE_COLUMNS if with_asset_id else SNAPSHOT_FILE_COLUMNS[:-1]
     (snapshot.select(*cols).repartition(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True).options(**KEEP_SPACES).csv(path))
 
 
 def _double(c: str):

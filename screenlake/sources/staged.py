@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from screenlake.schemas import PRICE, STAGED_BARS_TEXT
+from screenlake.sources.snapshot_csv import KEEP_SPACES
 
 STAGED_COLUMNS = [f.name for f in STAGED_BARS_TEXT.fields]
 TICKER_FOLDER = "staged_ticker"
@@ -25,7 +26,7 @@ def write_staged_bars(rows: DataFrame, staged_dir: str) -> None:
     (rows.select(*STAGED_COLUMNS, F.col("ticker").alias(TICKER_FOLDER))
      .repartition(TICKER_FOLDER).sortWithinPartitions(TICKER_FOLDER, "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy(TICKER_FOLDER).csv(staged_dir))
+     .option("header", True).options(**KEEP_SPACES).partitionBy(TICKER_FOLDER).csv(staged_dir))
 
 
 STAGED_FOLDER_SCHEMA = T.StructType([

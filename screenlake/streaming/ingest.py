@@ -30,6 +30,7 @@ from screenlake.plans.jobs import date_bounds
 from screenlake.schemas import (
     BROKER_EXPORT_TEXT, PRICE_COLUMNS, PRICE_TABLE, TRADE_COLUMNS, TRADE_TABLE, VENDOR_BARS,
 )
+from screenlake.sources.broker import account_from_path
 from screenlake.sources.tables import Location, append_rows, path_exists, read_stored
 
 
@@ -257,8 +258,7 @@ def trade_stream(spark: SparkSession, export_dir: str, files_per_batch: int = 1)
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     raw = (spark.readStream.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
            .option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
-    account = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1).try_cast("bigint")
-    return raw.select(account.alias("account_id"), *BROKER_EXPORT_TEXT.fieldNames())
+    return raw.select(account_from_path().alias("account_id"), *BROKER_EXPORT_TEXT.fieldNames())
 
 
 def incremental_trade_ingest(spark: SparkSession, export_dir: str, asset: DataFrame, booked_table: Location,

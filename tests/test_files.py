@@ -136,3 +136,13 @@ def test_history_files_feed_a_price_load(spark, scratch):
     spark.createDataFrame([], PRICE_TABLE).write.parquet(table)
     (row,) = jobs.load_prices(spark, bars, asset, table).collect()
     assert (row.asset_id, row.date, row.close_price) == (1, dt.date(2024, 3, 5), money(10.51))
+
+
+def test_written_text_keeps_its_spaces(spark, scratch):
+    rows = [(dt.date(2024, 3, 4), 1.0, 1.0, 1.0, 1.0, 1.0, " padded ")]
+    write_staged_bars(spark.createDataFrame(rows, STAGED), f"{scratch}/staged")
+    assert [r.ticker for r in read_staged_folders(spark, f"{scratch}/staged").collect()] == [" padded "]
+    snap = spark.createDataFrame([(1, " X ", dt.date(2024, 1, 1), 1.0, 2.0, 3.0)],
+                                 "asset_id long, ticker string, date date, sma_5 double, sma_10 double, rsi double")
+    write_snapshot_csv(snap, f"{scratch}/snap")
+    assert [r.ticker for r in read_snapshot_csv(spark, f"{scratch}/snap").collect()] == [" X "]
