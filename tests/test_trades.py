@@ -99,3 +99,8 @@ def test_fee_fill_keeps_trades_without_fee_and_strict_raises(spark, scratch, ass
     assert spark.read.parquet(booked).count() == 0
     added = jobs.load_trades(spark, read_broker_exports(spark, f"{scratch}/exports"), asset, booked, fee_fill=0.0)
     assert sorted(r.fee for r in added.collect()) == [money(0), money(1), money(2), money(2)]
+
+
+def test_account_from_a_partition_folder(spark, scratch):
+    write(f"{scratch}/exports/account_id=77", "part-00000-x.csv", EXPORT)
+    assert {r.account_id for r in read_broker_exports(spark, f"{scratch}/exports").collect()} == {77}
