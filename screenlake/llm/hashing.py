@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 SLICE = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -32,12 +32,12 @@ class Words:
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The column's bytes and its n + 1 row offsets; null counts as empty."""
+    """The bytes of a text or binary column and its n + 1 row offsets; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_string() if pa.types.is_string(column.type) else pa.large_binary()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8) if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
@@ -72,11 +72,11 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     del begins, stops, inside
-    hashes = spans(data, starts, ends, _BYTE_CODES[LOWER_ASCII] if lower else _BYTE_CODES)
+    hashes = spans(data, starts, ends, BYTE_CODES[LOWER_ASCII] if lower else BYTE_CODES)
     return Words(starts, ends, hashes, np.searchsorted(offsets, starts, "right") - 1)
 
 
-def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """Hashes of the byte ranges [start, end), where starts and ends both ascend."""
     hashes = np.empty(len(starts), np.uint64)
     at = 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import phrase_dedup
+from screenlake.llm import phrase_dedup, repeated_bytes as long_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +15,9 @@ def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those removed as repeated passages of 13 words or more, and a digest of the rest."""
     cleaned = phrase_dedup.remove_repeated_phrases(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, those removed as repeated strings of 400 bytes or more, and a digest of the rest."""
+    cleaned = long_repeats.remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
