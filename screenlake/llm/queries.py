@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import phrase_dedup, repeated_bytes as long_repeats
+from screenlake.llm import jaccard_join, phrase_dedup, repeated_bytes as long_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, those removed as repeated strings of 400 bytes or more, and a digest of the rest."""
     cleaned = long_repeats.remove_repeated_bytes(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its set of 3-word shingles and the group it forms with documents at least 90 % alike."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
