@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import jaccard_join, phrase_dedup, repeated_bytes as long_repeats
+from screenlake.llm import decontamination, jaccard_join, phrase_dedup, repeated_bytes as long_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its set of 3-word shingles and the group it forms with documents at least 90 % alike."""
     return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those that test items cover, the items, and whether they make up a twentieth or more."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_test_items(docs, table(spark, data_dir, "benchmark"))
+    hits, words = decontamination.hit_words(), F.col("overlap.n_words")
+    return found.select(
+        "doc_id", words.alias("n_words"), hits.alias("n_hit"), F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("overlap.items"), ","), 256).alias("items_sha256"),
+        decontamination.contaminated(share=0.05).alias("contaminated"))
