@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import decontamination, jaccard_join, phrase_dedup, repeated_bytes as long_repeats
+from screenlake.llm import decontamination, jaccard_join, phrase_dedup, repeated_bytes as long_repeats, token_files
+from screenlake.llm.storage import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +40,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", words.alias("n_words"), hits.alias("n_hit"), F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("overlap.items"), ","), 256).alias("items_sha256"),
         decontamination.contaminated(share=0.05).alias("contaminated"))
+
+
+def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back: each document's place, size and checksum in the stream."""
+    return token_stream(table(spark, data_dir, "documents"))
+
+
+def token_stream(docs: DataFrame) -> DataFrame:
+    """The places, sizes and checksums of docs in new token files in the shared folder."""
+    path = new_folder(docs.sparkSession, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs, path, tokenizer, end_id=2, words_apart=True)
+    return token_files.read_token_files(docs.sparkSession, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
