@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import decontamination, jaccard_join, phrase_dedup, repeated_bytes as long_repeats, token_files
+from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, repeated_bytes as long_repeats, token_files
 from screenlake.llm.storage import new_folder
 
 
@@ -54,3 +54,11 @@ def token_stream(docs: DataFrame) -> DataFrame:
     token_files.write_token_files(docs, path, tokenizer, end_id=2, words_apart=True)
     return token_files.read_token_files(docs.sparkSession, path).select(
         "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words that the mixture takes from it."""
+    sizes, taken = mixing.mixture(table(spark, data_dir, "documents"))
+    counts = taken.groupBy("id").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(counts, "id", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
