@@ -6,6 +6,7 @@ that a very long document costs no more temporary memory than a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +44,16 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def portions(table: pa.RecordBatch, text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about `size` bytes of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(table[text]), 0).to_numpy())
+    at = 0
+    while at < len(table):
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield table.slice(at, upto - at)
+        at = upto
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

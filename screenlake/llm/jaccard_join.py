@@ -53,16 +53,6 @@ class Sets:
         return hashing.mixed(sums + self.sizes.astype(np.uint64)).view(np.int64)
 
 
-def portions(table: pa.RecordBatch, text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about `size` bytes of text."""
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(table[text]), 0).to_numpy())
-    at = 0
-    while at < len(table):
-        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
-        yield table.slice(at, upto - at)
-        at = upto
-
-
 def part_keys(sets: Sets, nodes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys and their nodes, such that any two sets that are alike share a key.
 
@@ -114,7 +104,7 @@ def candidate_links(docs: DataFrame, size: int, similarity: float, buckets: int)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch, "text"):
+            for rows in hashing.portions(batch, "text"):
                 sets = Sets(rows["text"], size)
                 keys, heads, a, b = stars(*part_keys(sets, sets.nodes(), similarity))
                 cuts = buckets_of(keys, buckets)
@@ -177,7 +167,7 @@ def divided(members: DataFrame, size: int, similarity: float, pivots: int) -> Da
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch, "text"):
+            for rows in hashing.portions(batch, "text"):
                 sets, known = Sets(rows["text"], size), {}
                 regions, at = rows["region"].to_pylist(), [[], []]
                 for k, region in enumerate(regions):
@@ -221,7 +211,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch, "text"):
+            for rows in hashing.portions(batch, "text"):
                 sets = Sets(rows["text"], shingle)
                 yield pa.RecordBatch.from_pydict({"id": rows["id"], "n_shingles": sets.sizes, "node": sets.nodes()})
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, repeated_bytes as long_repeats, token_files
+from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, repeated_bytes as long_repeats, token_files, toxicity
 from screenlake.llm.storage import new_folder
 
 
@@ -62,3 +62,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = taken.groupBy("id").agg(F.sum("n_words").alias("taken"))
     return sizes.join(counts, "id", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chances that it is of good quality and that it is toxic, and whether it counts as toxic."""
+    docs = table(spark, data_dir, "documents")
+    chain = toxicity.train(docs, table(spark, data_dir, "labels"))
+    return toxicity.judged(docs.select("doc_id", "text"), chain).select("doc_id", "p_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
