@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, repeated_bytes as long_repeats, token_files, toxicity
+from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, pseudonyms, repeated_bytes as long_repeats, token_files, toxicity
 from screenlake.llm.storage import new_folder
 
 
@@ -69,3 +69,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     chain = toxicity.train(docs, table(spark, data_dir, "labels"))
     return toxicity.judged(docs.select("doc_id", "text"), chain).select("doc_id", "p_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with pseudonyms for personal numbers, dates and addresses, and how many there are."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY", "not a secret"))
