@@ -79,11 +79,13 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     numbered = (counted.withColumn("before", F.sum("slots").over(Window.orderBy("number")) - F.col("slots"))
                 .withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).where("slots > 0"))
     ranges = numbered.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(10_000).cast("long"))))
-    slots = ranges.repartition("number", "from").withColumn("slot", F.explode(F.sequence("from", F.least(F.col("from") + 9_999, F.col("slots") - 1))))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = ranges.repartition(tasks, "number", "from").withColumn("slot", F.explode(F.sequence("from", F.least(F.col("from") + 9_999, F.col("slots") - 1))))
     drawn = slots.select("number", permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("number")).alias("block"),
                          F.floor(F.col("slot") / F.col("blocks")).cast("int").alias("copy"),
                          permuted(F.col("before") + F.col("slot"), F.col("all_slots"), F.lit(seed)).alias("place"))
-    taken = pieces.join(drawn, ["number", "block"]).select(
+    # Both sides grow with the corpus, though the rows that the slots are made from look few: never broadcast them.
+    taken = pieces.join(drawn.hint("merge"), ["number", "block"]).select(
         "id", F.floor(F.col("place") / shard_slots).alias("shard"), "place", "copy", "first", "n_words")
     return sized.select("id", "source", "size", "source_size", "target"), taken
 
