@@ -52,6 +52,14 @@ class Sets:
         np.add.at(sums, self.rows, hashing.mixed(self.values ^ SALT))
         return hashing.mixed(sums + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def sketches(self) -> list[bytes]:
+        """About as many bits as elements, a power of two: each tells whether an odd number of elements falls on it."""
+        bits = 2 ** np.ceil(np.log2(np.maximum(self.sizes, 64))).astype(np.int64)
+        ends = np.cumsum(bits)
+        places = (ends - bits)[self.rows] + (hashing.mixed(self.values ^ SALT) & (bits[self.rows] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.packbits(np.bincount(places, minlength=int(bits.sum())) & 1, bitorder="little")
+        return [odd[(end - size) // 8 : end // 8].tobytes() for end, size in zip(ends.tolist(), bits.tolist())]
+
 
 def part_keys(sets: Sets, nodes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys and their nodes, such that any two sets that are alike share a key.
@@ -88,42 +96,99 @@ def part_keys(sets: Sets, nodes: np.ndarray, similarity: float) -> tuple[np.ndar
     return np.concatenate(keys), nodes[np.concatenate(owners)]
 
 
-def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct key with its smallest node, and links from that node to the key's other nodes."""
+def grouped(keys: np.ndarray, nodes: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of key and node in order, and each key's first pair and number of pairs."""
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    heads = nodes[new][np.cumsum(new) - 1]
-    links = np.unique(np.stack([heads, nodes])[:, heads != nodes], axis=1)
-    return keys[new], nodes[new], links[0], links[1]
+    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+    more = [np.logical_or.reduceat(x[order], np.flatnonzero(new)) if len(x) else x for x in more]
+    keys, nodes = keys[new], nodes[new]
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys, nodes, firsts, np.diff(np.append(firsts, len(keys))), *more
+
 
+def candidate_links(docs: DataFrame, size: int, similarity: float, buckets: int, few: int = 32) -> DataFrame:
+    """Links (a, b, sure) between sets that share a key.
 
-def candidate_links(docs: DataFrame, size: int, similarity: float, buckets: int) -> DataFrame:
-    """Links (a, b) between sets that share a key. Keys are gathered in packed form, one entry per slice of documents."""
+    Up to `few` sets with one key are linked with each other, and links that are not sure may be dropped if their ends
+    prove unlike. More sets are tied to the first of them by sure links, already where they are met, so that a key of
+    very many sets sends one entry for each slice of documents.
+    """
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in hashing.portions(batch, "text"):
                 sets = Sets(rows["text"], size)
-                keys, heads, a, b = stars(*part_keys(sets, sets.nodes(), similarity))
+                keys, nodes, firsts, counts = grouped(*part_keys(sets, sets.nodes(), similarity))
+                many = np.repeat(counts > few, counts)
+                heads = np.repeat(nodes[firsts], counts)
+                a, b = heads[many], nodes[many]
+                sent = ~many
+                sent[firsts] = True
+                keys, nodes, many = keys[sent], nodes[sent], many[sent]
                 cuts = buckets_of(keys, buckets)
                 kept = np.flatnonzero(np.diff(cuts))
-                packed = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in kept] for x in (keys, heads)]
-                # Links found here go to a bucket below zero, where they are only made distinct.
+                packed = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in kept] for x in (keys, nodes, many)]
+                # Links found here go to a bucket below zero, where they only pass through.
                 yield pa.RecordBatch.from_pydict({
                     "bucket": [*kept.tolist(), -1 - int(keys[0] % np.uint64(buckets)) if len(keys) else -1],
-                    "keys": pa.array([*packed[0], a.tobytes()], pa.binary()), "nodes": pa.array([*packed[1], b.tobytes()], pa.binary())})
+                    "keys": pa.array([*packed[0], a.tobytes()], pa.binary()), "nodes": pa.array([*packed[1], b.tobytes()], pa.binary()),
+                    "many": pa.array([*packed[2], b""], pa.binary())})
 
     def link(table: pa.Table) -> pa.Table:
         known = table["bucket"][0].as_py() < 0
         keys = np.concatenate(unpack(table["keys"], np.int64 if known else np.uint64))
         nodes = np.concatenate(unpack(table["nodes"], np.int64))
-        a, b = (keys, nodes) if known else stars(keys, nodes)[2:]
-        return pa.table({"a": a, "b": b})
+        if known:
+            return pa.table({"a": keys, "b": nodes, "sure": np.ones(len(keys), bool)})
+        keys, nodes, firsts, counts, many = grouped(keys, nodes, np.concatenate(unpack(table["many"], bool)))
+        many = (np.logical_or.reduceat(many, firsts) if len(firsts) else many) | (counts > few)
+        tied = np.repeat(many, counts)
+        a, b = [np.repeat(nodes[firsts], counts)[tied]], [nodes[tied]]
+        sure = len(a[0])
+        for count in range(2, few + 1):
+            at = firsts[(counts == count) & ~many]
+            one, other = np.triu_indices(count, 1)
+            a.append(nodes[at[:, None] + one].ravel())
+            b.append(nodes[at[:, None] + other].ravel())
+        a, b = np.concatenate(a), np.concatenate(b)
+        links = np.unique(np.stack([a, b, np.arange(len(a)) < sure]), axis=1)
+        return pa.table({"a": links[0], "b": links[1], "sure": links[2] > 0})
+
+    return (docs.select("text").mapInArrow(announce, "bucket long, keys binary, nodes binary, many binary")
+            .groupBy("bucket").applyInArrow(link, "a long, b long, sure boolean"))
+
+
+def likely(links: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links without those whose ends are surely unlike, by their sketches (node, n_shingles, sketch).
+
+    Each element flips one bit of a set's sketch, so two sets differ in at least as many elements as sketches in bits.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for one, other, total in zip(batch["one"].to_pylist(), batch["other"].to_pylist(), batch["total"].to_pylist()):
+                bits = 8 * min(len(one), len(other))
+                apart = (folded(one, bits) ^ folded(other, bits)).bit_count()
+                kept.append(apart <= total * (1 - similarity) / (1 + similarity) + 1e-9)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    unsure = links.where("not sure").select("a", "b").distinct()
+    ends = [sketches.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(name)) for end, name in (("a", "one"), ("b", "other"))]
+    checked = (unsure.join(ends[0], "a").join(ends[1], "b").select("a", "b", "one", "other", (F.col("n_a") + F.col("n_b")).alias("total"))
+               .mapInArrow(compare, "a long, b long"))
+    return links.where("sure").select("a", "b").unionByName(checked)
+
 
-    return (docs.select("text").mapInArrow(announce, "bucket long, keys binary, nodes binary")
-            .groupBy("bucket").applyInArrow(link, "a long, b long"))
+def folded(sketch: bytes, bits: int) -> int:
+    """A sketch as it would be with fewer bits."""
+    value, size = int.from_bytes(sketch, "little"), 8 * len(sketch)
+    while size > bits:
+        size //= 2
+        value = value >> size ^ value & (1 << size) - 1
+    return value
 
 
 def linked(sets: Sets, rows: np.ndarray, similarity: float) -> np.ndarray:
@@ -213,7 +278,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for rows in hashing.portions(batch, "text"):
                 sets = Sets(rows["text"], shingle)
-                yield pa.RecordBatch.from_pydict({"id": rows["id"], "n_shingles": sets.sizes, "node": sets.nodes()})
+                yield pa.RecordBatch.from_pydict({"id": rows["id"], "n_shingles": sets.sizes, "node": sets.nodes(), "sketch": pa.array(sets.sketches(), pa.binary())})
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("region")
@@ -225,8 +290,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             b.append(nodes[rows[labels]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    profiles = saved(docs.mapInArrow(profile, f"id {kind}, n_shingles long, node long"), "profiles")
-    regions = components(candidate_links(docs, shingle, similarity, buckets)).withColumnRenamed("component", "region")
+    profiles = saved(docs.mapInArrow(profile, f"id {kind}, n_shingles long, node long, sketch binary"), "profiles")
+    links = saved(candidate_links(docs, shingle, similarity, buckets), "links")
+    sketches = profiles.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    regions = components(likely(links, sketches, similarity)).withColumnRenamed("component", "region")
     # One document stands for all that have its set.
     chosen = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id")).join(regions, "node")
     members = saved(docs.join(chosen, "id").select("region", "node", "text").dropDuplicates(["region", "node"]), "members")
