@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from screenlake.llm.mixing import SPACE
+from screenlake.llm.mixing import SPACE, once
 
 #: Terms are told apart by class, so that the counts and the lexicon have a fixed size for any vocabulary.
 CLASSES = 1 << 20
@@ -51,11 +51,6 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         digest(F.when(F.size(kept) == 0, own).otherwise(kept), WHOLE), parts(kept))))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """use(value), with the value worked out once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def digest(terms: Column, size: int) -> Column:
     return F.right(F.lpad(F.lower(F.hex(F.xxhash64(terms))), 16, "0"), F.lit(size))
 

@@ -8,6 +8,8 @@ draw, given that over all shards they add up to the targets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from screenlake.llm.storage import saved
@@ -16,6 +18,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def permuted(index: Column, size: Column, *key: Column, rounds: int = 16) -> Column:
     """A keyed permutation of 0 .. size - 1: each round swaps an index with its partner or leaves both in place."""
 
@@ -99,7 +106,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     _, taken = mixture(docs, id_col, text_col, **settings)
     runs = taken.groupBy("id", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("mix_runs"), F.sum("n_words").alias("mix_words"))
     words = F.split(F.regexp_replace(F.col(text_col), rf"^{SPACE}|{SPACE}$", ""), SPACE)
-    some = F.array_join(F.flatten(F.transform("mix_runs", lambda run: F.slice(words, (run["first"] + 1).cast("int"), run["n_words"].cast("int")))), " ")
+    cut = lambda words: F.transform("mix_runs", lambda run: F.slice(words, (run["first"] + 1).cast("int"), run["n_words"].cast("int")))
+    some = F.array_join(F.flatten(once(words, cut)), " ")
     joined = docs.join(runs.withColumnRenamed("id", "mix_id"), F.col(id_col).eqNullSafe(F.col("mix_id")))
     text = F.when(F.col("mix_words") == F.regexp_count(text_col, F.lit(WORD)), F.col(text_col)).otherwise(some)
     return joined.withColumn(text_col, text).select(*docs.columns)
