@@ -9,6 +9,7 @@ anchor, and a suffix array of each shard shows which of their strings repeat.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,13 +41,30 @@ class Pieces:
         return order, np.flatnonzero(new)
 
 
+def slices(offsets: np.ndarray, step: int, length: int) -> Iterator[tuple[int, int]]:
+    """Ranges of bytes that hold each string once. Long rows are cut at places that don't depend on the rows before."""
+    start = 0
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        if end - start > step:
+            if begin > start:
+                yield start, begin
+                start = begin
+            while end - start > step:
+                yield start, min(end, start + step + length - 1)
+                start += step
+    if start < offsets[-1]:
+        yield start, int(offsets[-1])
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
     """The pieces of every string of `length` bytes that lies within one row."""
     sample = 1 << (length.bit_length() - 2)
     width, step = length - sample + 1, (1 << int(PLACE_BITS)) - length
     parts = []
-    for base in range(0, len(data) - length + 1, step):
-        chunk = data[base : base + step + length - 1]
+    for base, end in slices(offsets, step, length):
+        chunk = data[base:end]
+        if len(chunk) < length:
+            continue
         grams = hashing.BYTE_CODES[chunk]
         size = 1
         while size < sample:
