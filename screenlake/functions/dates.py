@@ -25,7 +25,7 @@ def day_first_date(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     parts = F.split(c, "-")
     day, month, year = (F.get(parts, i).try_cast("int") for i in range(3))
-    valid = (c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$") & (month >= 1) & (month <= 12) & (day >= 1) & (year >= 1))
+    valid = (c.rlike(r"^\d{1,2}-\d{1,2}-\d{4}\z") & (month >= 1) & (month <= 12) & (day >= 1) & (year >= 1))
     valid = valid & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
     return F.when(valid, F.make_date(year, month, day))
 
@@ -36,7 +36,7 @@ def canonical_time(c: Column | str) -> Column:
     parts = F.split(c, ":")
     hour, minute = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
     second = F.when(F.size(parts) == 3, F.get(parts, 2).try_cast("int")).otherwise(F.lit(0))
-    ok = c.rlike(r"^\d{1,2}:\d{2}(:\d{2})?$") & (hour < 24) & (minute < 60) & (second < 60)
+    ok = c.rlike(r"^\d{1,2}:\d{2}(:\d{2})?\z") & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(ok, F.format_string("%02d:%02d:%02d", hour, minute, second))
 
 

@@ -32,7 +32,9 @@ def is_whole(c: Column | str) -> Column:
 def to_bigint_if_whole(c: Column | str) -> Column:
     """The value as bigint when it is whole and fits, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(is_whole(c), c.try_cast(T.LongType()))
+    # The largest bigint is no double, so a cast from there on would saturate instead of failing.
+    fits = (c >= F.lit(-2.0 ** 63)) & (c < F.lit(2.0 ** 63))
+    return F.when(is_whole(c) & fits, c.try_cast(T.LongType()))
 
 
 def cents(c: Column | str, scale: int = 2) -> Column:

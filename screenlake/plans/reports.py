@@ -20,6 +20,10 @@ from screenlake.schemas import BROKER_EXPORT_COLUMNS, VENDOR_BARS
 from screenlake.sources.tables import read_table, stored_price_scan as _stored_price_scan
 
 
+#: The date that reports are made for unless told otherwise; it never follows the data.
+BUSINESS_DATE = "2025-06-30"
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vendor_bars", VENDOR_BARS)
 
@@ -56,9 +60,9 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_filter(spark: SparkSession, data_dir: str, period: str = "1d",
-                  as_of: dt.date | str | None = None) -> DataFrame:
+                  as_of: dt.date | str = BUSINESS_DATE) -> DataFrame:
     landed = _landed(spark, data_dir)
-    return B.period_filter(B.normalize_bars(landed), period, as_of or business_date(landed))
+    return B.period_filter(B.normalize_bars(landed), period, as_of)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +222,9 @@ def signal_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.signal_lists(watched, watchlist)
 
 
-def daily_digest(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def daily_digest(spark: SparkSession, data_dir: str, as_of: dt.date | str = BUSINESS_DATE) -> DataFrame:
     watched, watchlist = _watched(spark, data_dir)
-    return S.daily_digest(watched, watchlist, as_of or business_date(_landed(spark, data_dir)))
+    return S.daily_digest(watched, watchlist, as_of)
 
 
 # Trades ----------------------------------------------------------------------

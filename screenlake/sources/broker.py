@@ -32,7 +32,6 @@ def read_broker_exports(spark: SparkSession, path: str, account_pattern: str = A
     Fields are quoted the standard way (a quote inside a quoted field is doubled).
     Empty fields are NULL and quoting is removed; other text is kept exactly.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     raw = (spark.read.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
-           .option("enforceSchema", True).csv(path))
+           .option("enforceSchema", True).option("columnPruning", False).csv(path))
     return raw.select(account_from_path(pattern=account_pattern).alias("account_id"), *BROKER_EXPORT_COLUMNS)

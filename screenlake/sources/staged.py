@@ -8,7 +8,7 @@ default), reads columns by position and treats ``NULL`` as a null token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from screenlake.schemas import PRICE, STAGED_BARS_TEXT
 from screenlake.sources.snapshot_csv import KEEP_SPACES
@@ -47,13 +47,19 @@ def read_staged_folders(spark: SparkSession, staged_dir: str) -> DataFrame:
             .select(*STAGED_COLUMNS))
 
 
+def whole_number(name: str) -> Column:
+    """A number's text as bigint; a fractional or unreadable one gives NULL."""
+    exact = F.col(name).try_cast(T.DecimalType(38, 9))
+    return F.when(exact == F.floor(exact), exact.try_cast(T.LongType()))
+
+
 def read_staged_bars(spark: SparkSession, path: str, file_pattern: str = "staging_*.csv",
                      scale: int = 2) -> DataFrame:
     """Read staged bar files matching ``file_pattern`` into the staging types.
 
     Header skipped, columns by position, ``NULL`` read as NULL.  Prices become
     ``decimal(10, scale)`` rounded half away from zero from the written text;
-    volume becomes bigint.
+    volume becomes bigint, or NULL when it has a fractional part.
     """
     raw = (spark.read.schema(STAGED_BARS_TEXT).option("header", True).option("nullValue", "NULL")
            .option("pathGlobFilter", file_pattern).option("recursiveFileLookup", True).csv(path))
@@ -61,5 +67,5 @@ def read_staged_bars(spark: SparkSession, path: str, file_pattern: str = "stagin
     return raw.select(
         F.col("date").try_cast(T.DateType()).alias("date"),
         *[F.col(c).try_cast(price).alias(c) for c in ["close_price", "open_price", "high_price", "low_price"]],
-        F.col("volume").try_cast(T.DecimalType(38, 0)).try_cast(T.LongType()).alias("volume"),
+        whole_number("volume").alias("volume"),
         F.col("ticker"))

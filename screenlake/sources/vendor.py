@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from screenlake.functions import nan_to_null
 from screenlake.schemas import VENDOR_FILE_LEADING
@@ -14,6 +14,11 @@ from screenlake.schemas import VENDOR_FILE_LEADING
 HISTORY_FILE_NAME = r"^(.*)_\d{8}\.csv$"
 
 
+def decoded_file_name() -> Column:
+    """The file's own name: Spark reports it percent-encoded, and a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_vendor_history_files(spark: SparkSession, path: str, name_pattern: str = HISTORY_FILE_NAME,
                               with_landing_time: bool = False) -> DataFrame:
     """Read landed history CSVs: the first six columns by position, the ticker from the file name.
@@ -23,7 +28,7 @@ def read_vendor_history_files(spark: SparkSession, path: str, name_pattern: str
     the rows can feed a price load, which keeps the first landed bar per key.
     """
     raw = spark.read.schema(VENDOR_FILE_LEADING).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    ticker = F.regexp_extract(F.col("_metadata.file_name"), name_pattern, 1)
+    ticker = F.regexp_extract(decoded_file_name(), name_pattern, 1)
     extra = ([F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")]
              if with_landing_time else [])
     return raw.select(ticker.alias("ticker"), "ts", *[nan_to_null(c).alias(c) for c in

@@ -23,7 +23,7 @@ from screenlake.operators.bars import (
     accepted_bars, bar_rejects, check_and_resolve_bars, first_landed_bars, latest_dates_slice, one_bar_per_day,
 )
 from screenlake.operators.indicators import default_lookback_rows, latest_indicators, with_indicators
-from screenlake.operators.loads import TRADE_MATCH_KEY, new_prices, new_trades
+from screenlake.operators.loads import new_prices, new_trades
 from screenlake.operators.signals import signals_met
 from screenlake.operators.trades import accepted_trades, check_trades, trade_rejects
 from screenlake.plans.jobs import date_bounds
@@ -230,13 +230,12 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
                         booked_table: Location, state_dir: str, match_asset: bool = False) -> DataFrame:
     """Apply the trade load rules to one micro-batch; return the rows it appended.
 
-    Booked trades have no unique key (identical fills are legal), so a replay
-    cannot skip rows one by one.  It does not need to: the logged rows were
-    chosen because no booked row matched their key, so if any booked row now
-    matches a logged key the append already happened, and otherwise it did not.
+    Booked trades have no unique key, as identical fills are legal. The logged rows
+    were chosen because no booked row matched them, so after a crash the booked rows
+    that equal logged ones are what the first try appended. A replay counts them and
+    appends the rest.
     """
     log_path = _batch_path(state_dir, "appended", batch_id)
-    key = list(TRADE_MATCH_KEY) + (["asset_id"] if match_asset else [])
     replay = path_exists(spark, f"{log_path}/_SUCCESS")
     if not replay:
         checked = check_trades(batch, asset).checkpoint()
@@ -247,17 +246,19 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
     log = spark.read.schema(TRADE_TABLE).parquet(log_path).select(*TRADE_COLUMNS)
     if replay:
         booked = read_stored(spark, booked_table, TRADE_TABLE)
-        if booked.join(log.select(*key), key, "left_semi").limit(1).count() > 0:
-            return log
+        # None of these trades was booked when they were logged, so equal booked rows are what the first try got done.
+        touched = log.select("account_id", "date").distinct()
+        done = booked.join(touched, ["account_id", "date"], "left_semi").select(*TRADE_COLUMNS)
+        append_rows(log.exceptAll(done).checkpoint(), booked_table)
+        return log
     append_rows(log, booked_table)
     return log
 
 
 def trade_stream(spark: SparkSession, export_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Broker export CSVs as a stream of 19 positional text columns, one export per batch."""
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     raw = (spark.readStream.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
-           .option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
+           .option("columnPruning", False).option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
     return raw.select(account_from_path().alias("account_id"), *BROKER_EXPORT_TEXT.fieldNames())
 
 
