@@ -166,8 +166,8 @@ def resolve_asset_by_ticker(bars: DataFrame, asset: DataFrame) -> DataFrame:
 def first_landed_bars(bars: DataFrame) -> DataFrame:
     """One bar per (asset_id, date): the earliest landed, ties to the smallest values.
 
-    Implemented as a hash aggregate on the struct (landed_at, close, open, high,
-    low, volume), so repeated fetches collapse map-side before the shuffle.
+    An aggregate on the struct (landed_at, close, open, high, low, volume), so
+    repeated fetches collapse map-side before the shuffle.
     """
     order = F.struct("landed_at", *BAR_VALUES)
     return (bars.groupBy("asset_id", "date").agg(F.min(order).alias("_w"))
@@ -205,9 +205,12 @@ def latest_dates_slice(prices: DataFrame, n: int, key: str = "asset_id") -> Data
 
 
 def calendar_slice(prices: DataFrame, days: int, key: str = "asset_id") -> DataFrame:
-    """Rows dated on or after each series' own latest date minus ``days`` (calendar mode)."""
+    """Rows dated on or after each series' own latest date minus ``days`` (calendar mode).
+
+    That span holds at most ``days + 1`` dates, so only rows on so many latest dates are shuffled.
+    """
     latest = F.max("date").over(Window.partitionBy(key))
-    return (stored_bars(prices, key).withColumn("_latest", latest)
+    return (latest_dates_slice(prices, days + 1, key).withColumn("_latest", latest)
             .where(F.col("date") >= F.date_sub(F.col("_latest"), days)).drop("_latest"))
 
 

@@ -27,8 +27,13 @@ def within_dates(stored: DataFrame, bounds: tuple | None) -> DataFrame:
 
 def new_prices(winners: DataFrame, stored: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Winning bars whose (asset_id, date) is not stored; first write wins, corrections are ignored."""
+    return bars_not_stored(winners, stored, bounds).select(*PRICE_COLUMNS)
+
+
+def bars_not_stored(bars: DataFrame, stored: DataFrame, bounds: tuple | None = None) -> DataFrame:
+    """Bars, with all their columns, whose (asset_id, date) is not stored."""
     keys = within_dates(stored_bars(stored), bounds).select("asset_id", "date")
-    return winners.join(keys, ["asset_id", "date"], "left_anti").select(*PRICE_COLUMNS)
+    return bars.join(keys, ["asset_id", "date"], "left_anti")
 
 
 def new_indicators(rows: DataFrame, history: DataFrame, bounds: tuple | None = None) -> DataFrame:
@@ -53,6 +58,17 @@ def new_trades(trades: DataFrame, booked: DataFrame, match_asset: bool = False,
     return trades.join(stored, key, "left_anti").select(*TRADE_COLUMNS)
 
 
+def trades_left_to_book(logged: DataFrame, booked: DataFrame) -> DataFrame:
+    """Logged trades that an interrupted append has not booked yet, equal fills counted one by one.
+
+    A load logs only trades without a booked match, so booked rows equal to logged ones are
+    what the interrupted append got done.
+    """
+    touched = logged.select("account_id", "date").distinct()
+    done = booked.join(touched, ["account_id", "date"], "left_semi").select(*TRADE_COLUMNS)
+    return logged.select(*TRADE_COLUMNS).exceptAll(done)
+
+
 def duplicate_bars(accepted: DataFrame) -> DataFrame:
     """(asset_id, date) keys that arrive with more than one distinct set of values.
 

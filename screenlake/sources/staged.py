@@ -53,6 +53,20 @@ def whole_number(name: str) -> Column:
     return F.when(exact == F.floor(exact), exact.try_cast(T.LongType()))
 
 
+def _staged_text(spark: SparkSession, path: str, file_pattern: str) -> DataFrame:
+    return (spark.read.schema(STAGED_BARS_TEXT).option("header", True).option("nullValue", "NULL")
+            .option("pathGlobFilter", file_pattern).option("recursiveFileLookup", True).csv(path))
+
+
+def read_staged_as_landed(spark: SparkSession, path: str, file_pattern: str = "staging_*.csv") -> DataFrame:
+    """Staged bar files in the shape of landed vendor bars, unrounded and with no landing time."""
+    number = {c: F.col(f"{c}_price").try_cast(T.DoubleType()) for c in ("open", "high", "low", "close")}
+    return _staged_text(spark, path, file_pattern).select(
+        F.col("date").alias("ts"), *[c.alias(name) for name, c in number.items()],
+        F.col("volume").try_cast(T.DoubleType()).alias("volume"), "ticker",
+        F.lit(None).cast(T.TimestampNTZType()).alias("landed_at"))
+
+
 def read_staged_bars(spark: SparkSession, path: str, file_pattern: str = "staging_*.csv",
                      scale: int = 2) -> DataFrame:
     """Read staged bar files matching ``file_pattern`` into the staging types.
@@ -61,8 +75,7 @@ def read_staged_bars(spark: SparkSession, path: str, file_pattern: str = "stagin
     ``decimal(10, scale)`` rounded half away from zero from the written text;
     volume becomes bigint, or NULL when it has a fractional part.
     """
-    raw = (spark.read.schema(STAGED_BARS_TEXT).option("header", True).option("nullValue", "NULL")
-           .option("pathGlobFilter", file_pattern).option("recursiveFileLookup", True).csv(path))
+    raw = _staged_text(spark, path, file_pattern)
     price = T.DecimalType(PRICE.precision, scale)
     return raw.select(
         F.col("date").try_cast(T.DateType()).alias("date"),

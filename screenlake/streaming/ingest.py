@@ -5,8 +5,11 @@ partition per micro-batch (``batch_id=N``) holding exactly the rows that batch
 appends.  A batch first writes its log (unless a complete log already exists),
 then appends the log's rows that the table does not hold yet.  A batch replayed
 after a crash therefore appends nothing twice and loses nothing, whichever step
-it died in, and batches are processed in landing order because the file source
-takes one landed file per trigger, oldest first.
+it died in.
+
+Price streams take landed files oldest first and treat every landing (the rows
+with one ``landed_at``) as a whole, however many files it came in: a batch keeps
+back the newest landing it has seen until a later one arrives or the run ends.
 
 No watermark is used: a late bar is loaded whenever its key is new, as the
 batch load does, so no state would ever be safe to drop.
@@ -23,7 +26,7 @@ from screenlake.operators.bars import (
     accepted_bars, bar_rejects, check_and_resolve_bars, first_landed_bars, latest_dates_slice, one_bar_per_day,
 )
 from screenlake.operators.indicators import default_lookback_rows, latest_indicators, with_indicators
-from screenlake.operators.loads import new_prices, new_trades
+from screenlake.operators.loads import bars_not_stored, new_prices, new_trades, trades_left_to_book
 from screenlake.operators.signals import signals_met
 from screenlake.operators.trades import accepted_trades, check_trades, trade_rejects
 from screenlake.plans.jobs import date_bounds
@@ -69,11 +72,10 @@ def process_price_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
     if not replay:
         resolved = check_and_resolve_bars(batch, asset).checkpoint()
         bar_rejects(resolved).write.mode("overwrite").parquet(_batch_path(state_dir, "rejects", batch_id))
-        winners = first_landed_bars(accepted_bars(resolved))
+        accepted = accepted_bars(resolved)
         stored = read_stored(spark, price_table, PRICE_TABLE)
-        new_keys = new_prices(winners, stored, date_bounds(winners)).select("asset_id", "date")
-        (winners.join(new_keys, ["asset_id", "date"], "left_semi").select(*PRICE_COLUMNS, "landed_at")
-         .write.mode("overwrite").parquet(log_path))
+        new = bars_not_stored(first_landed_bars(accepted), stored, date_bounds(accepted))
+        new.select(*PRICE_COLUMNS, "landed_at").write.mode("overwrite").parquet(log_path)
     log = spark.read.schema(APPENDED_BARS).parquet(log_path)
     if replay:
         stored = read_stored(spark, price_table, PRICE_TABLE)
@@ -96,6 +98,40 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
+def _run_by_landing(spark: SparkSession, landed_dir: str, state_dir: str, process: Callable[[DataFrame, int], None],
+                    available_now: bool, files_per_batch: int) -> StreamingQuery:
+    """Stream landed files to ``process(rows, step)``, which gets each landing whole and may be replayed.
+
+    Batch N is step 2N.  Step 2N + 1 is left for the landing that batch N kept back, should the run end with it.
+    With ``available_now`` this returns once everything landed is processed.
+    """
+    def kept_back(batch_id: int) -> DataFrame:
+        return spark.read.schema(VENDOR_BARS).parquet(_batch_path(state_dir, "kept_back", batch_id))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(spark, _batch_path(state_dir, "kept_back", batch_id - 1)):
+            if path_exists(spark, _batch_path(state_dir, "rejects", 2 * batch_id - 1)):
+                # An earlier run ended with these rows; it may have died before it was done with them.
+                process(kept_back(batch_id - 1), 2 * batch_id - 1)
+            else:
+                batch = batch.unionByName(kept_back(batch_id - 1))
+        newest = F.lit(batch.agg(F.max("landed_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        batch.where(F.col("landed_at") == newest).write.mode("overwrite").parquet(
+            _batch_path(state_dir, "kept_back", batch_id))
+        process(batch.where(F.col("landed_at").isNull() | (F.col("landed_at") < newest)), 2 * batch_id)
+
+    query = _run(price_stream(spark, landed_dir, files_per_batch=files_per_batch), handle,
+                 f"{state_dir}/checkpoint", available_now)
+    if available_now:
+        query.awaitTermination()
+        if path_exists(spark, f"{state_dir}/kept_back"):
+            batches = spark.read.schema("ticker string, batch_id int").parquet(f"{state_dir}/kept_back")
+            last = batches.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                process(kept_back(last), 2 * last + 1)
+    return query
+
+
 def incremental_price_ingest(spark: SparkSession, landed_dir: str, asset: DataFrame, price_table: Location,
                              state_dir: str, available_now: bool = True,
                              after_batch: Callable[[DataFrame, int], None] | None = None,
@@ -103,15 +139,15 @@ def incremental_price_ingest(spark: SparkSession, landed_dir: str, asset: DataFr
     """Stream landed vendor bars into the price table, batch by batch, restartably.
 
     ``after_batch(appended, batch_id)`` runs once the batch's rows are stored.
-    With ``available_now`` the query processes what has landed and stops.
+    With ``available_now`` the call processes what has landed and returns the
+    finished query.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         appended = process_price_batch(spark, batch, batch_id, asset, price_table, state_dir)
         if after_batch is not None:
             after_batch(appended, batch_id)
 
-    return _run(price_stream(spark, landed_dir, files_per_batch=files_per_batch), handle,
-                f"{state_dir}/checkpoint", available_now)
+    return _run_by_landing(spark, landed_dir, state_dir, process, available_now, files_per_batch)
 
 
 def appended_bars(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -174,26 +210,25 @@ def signals_for_new_bars(stored: DataFrame, new: DataFrame, lookback: int | None
     ``stored`` holds the bars stored before the batch (all landed earlier);
     ``new`` holds the batch's appended bars with ``landed_at``.  A new bar sees
     stored bars and the batch's bars that landed no later than it, dated on or
-    before it.  Per asset only the stored rows from the ``lookback`` dates before
-    its earliest new bar onward take part, which is exact and keeps the join small.
+    before it.  All bars of one asset and landing see the same series, so each
+    series is computed once.  Only assets with new bars take part, and of their
+    stored rows those from the ``lookback`` dates before the earliest new bar
+    onward, which is exact.
     """
     lookback = lookback or default_lookback_rows()
     first_new = new.groupBy("asset_id").agg(F.min("date").alias("_first_new"))
-    touched = one_bar_per_day(stored).join(first_new, "asset_id")
+    touched = one_bar_per_day(stored.join(first_new, "asset_id"))
     before = latest_dates_slice(touched.where(F.col("date") < F.col("_first_new")), lookback)
     after = touched.where(F.col("date") >= F.col("_first_new"))
     known = (before.unionByName(after).select("asset_id", "date", "close_price",
                                               F.lit(None).cast("timestamp_ntz").alias("landed_at"))
              .unionByName(new.select("asset_id", "date", "close_price", "landed_at")))
-    bars = new.select("asset_id", F.col("date").alias("bar_date"), F.col("landed_at").alias("bar_landed_at"))
-    seen = (bars.join(known, "asset_id")
-            .where((F.col("date") <= F.col("bar_date"))
-                   & (F.col("landed_at").isNull() | (F.col("landed_at") <= F.col("bar_landed_at"))))
-            .withColumn("bar", F.struct("asset_id", "bar_date")))
-    rank = F.dense_rank().over(Window.partitionBy("bar").orderBy(F.col("date").desc()))
-    recent = seen.withColumn("_r", rank).where(F.col("_r") <= lookback).drop("_r")
-    series = with_indicators(recent.select("bar", "asset_id", "date", "close_price"), key="bar")
-    at_bar = series.where(F.col("date") == F.col("bar.bar_date"))
+    landings = new.select("asset_id", F.col("landed_at").alias("seen_at")).distinct()
+    seen = (landings.join(known, "asset_id")
+            .where(F.col("landed_at").isNull() | (F.col("landed_at") <= F.col("seen_at")))
+            .withColumn("landing", F.struct("asset_id", "seen_at")))
+    series = with_indicators(seen, key="landing")
+    at_bar = series.where(F.col("landed_at") == F.col("seen_at"))
     return at_bar.select("asset_id", "date", F.explode(signals_met(at_bar)).alias("signal"),
                          "rsi", "sma_5", "sma_10")
 
@@ -204,15 +239,14 @@ ALERT_SCHEMA = "asset_id bigint, date date, signal string, rsi double, sma_5 dou
 def streaming_signal_alerts(spark: SparkSession, landed_dir: str, asset: DataFrame, price_table: Location,
                             state_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Ingest bars and log the signals each appended bar raises, batch by batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         appended = process_price_batch(spark, batch, batch_id, asset, price_table, state_dir)
         # The table before this batch is the table now without the batch's own keys, which were new.
         before = read_stored(spark, price_table, PRICE_TABLE).join(
             appended.select("asset_id", "date"), ["asset_id", "date"], "left_anti")
         _log_once(spark, lambda: signals_for_new_bars(before, appended), _batch_path(state_dir, "alerts", batch_id))
 
-    return _run(price_stream(spark, landed_dir, files_per_batch=files_per_batch), handle,
-                f"{state_dir}/checkpoint", available_now)
+    return _run_by_landing(spark, landed_dir, state_dir, process, available_now, files_per_batch)
 
 
 def signal_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -230,10 +264,7 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
                         booked_table: Location, state_dir: str, match_asset: bool = False) -> DataFrame:
     """Apply the trade load rules to one micro-batch; return the rows it appended.
 
-    Booked trades have no unique key, as identical fills are legal. The logged rows
-    were chosen because no booked row matched them, so after a crash the booked rows
-    that equal logged ones are what the first try appended. A replay counts them and
-    appends the rest.
+    A replay after a crash appends the logged trades that the first try left.
     """
     log_path = _batch_path(state_dir, "appended", batch_id)
     replay = path_exists(spark, f"{log_path}/_SUCCESS")
@@ -245,11 +276,7 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
         new_trades(accepted, booked, match_asset, date_bounds(accepted)).write.mode("overwrite").parquet(log_path)
     log = spark.read.schema(TRADE_TABLE).parquet(log_path).select(*TRADE_COLUMNS)
     if replay:
-        booked = read_stored(spark, booked_table, TRADE_TABLE)
-        # None of these trades was booked when they were logged, so equal booked rows are what the first try got done.
-        touched = log.select("account_id", "date").distinct()
-        done = booked.join(touched, ["account_id", "date"], "left_semi").select(*TRADE_COLUMNS)
-        append_rows(log.exceptAll(done).checkpoint(), booked_table)
+        append_rows(trades_left_to_book(log, read_stored(spark, booked_table, TRADE_TABLE)).checkpoint(), booked_table)
         return log
     append_rows(log, booked_table)
     return log

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from screenlake.plans import jobs
 from screenlake.schemas import INDICATOR_TABLE, PRICE_TABLE, VENDOR_BARS
@@ -103,3 +104,65 @@ def test_replay_resumes_from_its_log(spark, scratch):
     full = jobs.replay_daily_runs(spark, landed, asset, prices, history, days, log_dir=log).collect()
     assert sorted((r.run_date, r.date) for r in full) == [(d, d) for d in days]
     assert spark.read.parquet(history).count() == 4
+
+
+def test_replay_appends_what_a_logged_run_left(spark, scratch):
+    asset, prices, history = setup_tables(spark, scratch)
+    days = [dt.date(2024, 3, d) for d in (5, 6)]
+    landed = spark.createDataFrame([bar("AAA.DE", d, 10.0, dt.datetime(d.year, d.month, d.day, 18)) for d in days],
+                                   VENDOR_BARS)
+    log = f"{scratch}/log"
+    jobs.replay_daily_runs(spark, landed, asset, prices, history, days[:1], log_dir=log)
+    # As if the run had died between its log and its append.
+    lost = f"{scratch}/lost"
+    spark.createDataFrame([], INDICATOR_TABLE).write.parquet(lost)
+    out = jobs.replay_daily_runs(spark, landed, asset, prices, lost, days, log_dir=log).collect()
+    assert sorted(r.date for r in out) == days
+    assert sorted(r.date for r in spark.read.parquet(lost).collect()) == days
+
+
+def write_text(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_staged_files_load_once_with_reasons(spark, scratch):
+    asset, prices, _ = setup_tables(spark, scratch)
+    staged = f"{scratch}/staged"
+    write_text(staged, "staging_AAA.DE.csv", """d,c,o,h,l,v,t
+2024-03-04,99.0,1.0,1.0,1.0,5.0,AAA.DE
+2024-03-05,10.505,1.0,1.0,1.0,900.0,AAA.DE
+2024-03-05,10.6,1.0,1.0,1.0,900.0,AAA.DE
+2024-03-06,10.0,1.0,1.0,1.0,900.5,AAA.DE
+2024-03-07,NULL,1.0,1.0,1.0,900.0,AAA.DE
+2024-03-08,100000000.0,1.0,1.0,1.0,900.0,AAA.DE
+""")
+    write_text(staged, "staging_aaa.de.csv", "d,c,o,h,l,v,t\n2024-03-05,1.0,1.0,1.0,1.0,1.0,aaa.de\n")
+    write_text(staged, "notes.csv", "d,c,o,h,l,v,t\n2024-03-11,1.0,1.0,1.0,1.0,1.0,AAA.DE\n")
+    rejects = f"{scratch}/rejects"
+    new = jobs.load_staged_prices(spark, staged, asset, prices, rejects).collect()
+    assert [tuple(r) for r in new] == [(dt.date(2024, 3, 5), money("10.51"), money(1), money(1), money(1), 900, 1)]
+    assert sorted((r.ts, r.reason) for r in spark.read.parquet(rejects).collect()) == [
+        ("2024-03-05", "unknown_ticker"), ("2024-03-06", "volume_invalid"), ("2024-03-07", "incomplete"),
+        ("2024-03-08", "price_out_of_range")]
+    assert jobs.load_staged_prices(spark, staged, asset, prices).count() == 0
+
+
+def test_snapshot_file_loads_once_with_reasons(spark, scratch):
+    _, _, history = setup_tables(spark, scratch)
+    asset = spark.createDataFrame([(1, "AAA.DE", "XS1"), (2, "BBB", "XS2"), (3, "BBB", "XS3")],
+                                  "asset_id long, ticker string, isin string")
+    write_text(f"{scratch}/snapshot", "indicators.csv", """date,sma_5,sma_10,rsi,ticker
+2024-03-05,10.505,NaN,33.335,AAA.DE
+2024-03-05,11.0,9.0,50.0,AAA.DE
+2024-03-05,,NULL,NaN,BBB
+2024-03-05,1.0,1.0,1.0,bbb
+""")
+    rejects = f"{scratch}/rejects"
+    new = jobs.load_snapshot_file(spark, f"{scratch}/snapshot", asset, history, rejects).collect()
+    day = dt.date(2024, 3, 5)
+    assert sorted(map(tuple, new), key=lambda r: r[-1]) == [
+        (day, money("10.51"), None, money("33.34"), 1), (day, None, None, None, 2), (day, None, None, None, 3)]
+    assert [(r.ticker, r.reason) for r in spark.read.parquet(rejects).collect()] == [("bbb", "unknown_ticker")]
+    assert jobs.load_snapshot_file(spark, f"{scratch}/snapshot", asset, history).count() == 0

@@ -143,3 +143,63 @@ def test_trade_stream_restarts_and_equals_one_load(spark, scratch):
     spark.createDataFrame([], TRADE_TABLE).write.parquet(once_booked)
     once = jobs.load_trades(spark, read_broker_exports(spark, f"{scratch}/exports"), asset, once_booked).collect()
     assert multiset(streamed) == multiset(once) and len(once) == 6
+
+
+def test_landing_split_over_files_is_loaded_whole(spark, scratch):
+    """One landing in two files, the better bar in the second: prices and alerts equal those of one file."""
+    landed = dt.datetime(2024, 3, 1, 5)
+    days = weekdays(dt.date(2024, 2, 1), 12)
+    rows = [(f"{d} 00:00:00+01:00", 1.0, 1.0, 1.0, 20.0 + i % 5, 100.0, 0.0, 0.0, "BBB", landed) for i, d in enumerate(days)]
+    rows.append((f"{days[3]} 00:00:00+01:00", 1.0, 1.0, 1.0, 11.0, 100.0, 0.0, 0.0, "BBB", landed))
+    later = (f"{days[3]} 00:00:00+01:00", 1.0, 1.0, 1.0, 5.0, 100.0, 0.0, 0.0, "BBB", landed + dt.timedelta(days=1))
+    outcomes = []
+    for name, files in (("whole", [rows]), ("split", [rows[:6], rows[6:]])):
+        work = f"{scratch}/{name}"
+        asset, prices = tables(spark, work)
+        for part in files:
+            spark.createDataFrame(part, VENDOR_BARS).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        ingest.streaming_signal_alerts(spark, f"{work}/landing", asset, prices, f"{work}/state")
+        # Restarts with a later landing, then with nothing new.
+        spark.createDataFrame([later], VENDOR_BARS).write.mode("append").parquet(f"{work}/landing")
+        for _ in range(2):
+            ingest.streaming_signal_alerts(spark, f"{work}/landing", asset, prices, f"{work}/state")
+        outcomes.append((multiset(ingest.appended_bars(spark, f"{work}/state").collect()),
+                         multiset(ingest.signal_alerts(spark, f"{work}/state").collect()),
+                         multiset(spark.read.parquet(prices).collect())))
+    assert outcomes[0] == outcomes[1]
+    assert sum(outcomes[0][0].values()) == 12 and outcomes[0][1]
+    assert {r.close_price for r in spark.read.parquet(prices).where(F.col("date") == days[3]).collect()} == {money(11)}
+
+
+def test_one_fetch_of_a_long_history_makes_no_pairs_of_bars(spark):
+    """The series seen by a landing is joined once, not once for each of its bars."""
+    landed = dt.datetime(2024, 3, 1, 5)
+    days = weekdays(dt.date(2020, 1, 1), 1000)
+    new = spark.createDataFrame([(1, d, money(10 + i % 9), landed) for i, d in enumerate(days)],
+                                "asset_id long, date date, close_price decimal(10,2), landed_at timestamp_ntz")
+    stored = spark.createDataFrame([], PRICE_TABLE)
+    alerts = ingest.signals_for_new_bars(stored, new)
+    series = I.indicator_series(new.selectExpr("date", "close_price", "close_price open_price", "close_price high_price",
+                                               "close_price low_price", "1L volume", "asset_id"))
+    from screenlake.operators.signals import signal_history
+    assert multiset(alerts.collect()) == multiset(signal_history(series).collect())
+
+
+def test_interrupted_trade_batch_books_the_rest(spark, scratch):
+    asset = spark.createDataFrame([(1, "AAA.DE", "XS0000000001"), (2, "BBB", "XS0000000002")],
+                                  "asset_id long, ticker string, isin string")
+    write(f"{scratch}/exports", "41.csv", EXPORT)
+    exports = read_broker_exports(spark, f"{scratch}/exports")
+    exports = exports.unionByName(exports)
+    booked = f"{scratch}/booked"
+    spark.createDataFrame([], TRADE_TABLE).write.parquet(booked)
+    full = jobs.load_trades(spark, exports, asset, booked).collect()
+    assert jobs.load_trades(spark, exports, asset, booked).count() == 0
+    # As if the load had died after booking one of two equal fills.
+    halfway = f"{scratch}/halfway"
+    spark.createDataFrame(full[:1], TRADE_TABLE).write.parquet(halfway)
+    spark.createDataFrame(full, TRADE_TABLE).write.parquet(f"{halfway}.log/rows/run_id=died")
+    rest = jobs.load_trades(spark, exports, asset, halfway).collect()
+    assert multiset(spark.read.parquet(halfway).select(*TRADE_TABLE.names).collect()) == multiset(full)
+    assert len(rest) == len(full) - 1
+    assert jobs.load_trades(spark, exports, asset, halfway).count() == 0
