@@ -13,9 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.functions import date_from_vendor_ts
-from screenlake.operators import assets as A, bars as B, indicators as I, loads as L, signals as S, trades as T
-from screenlake.operators.momentum import momentum_scores
+from screenlake.operators import assets as A, bars as B, indicators as I, loads as L, performance as P, signals as S, trades as T
+from screenlake.operators.momentum import momentum_ranking as _momentum_ranking, momentum_scores
 from screenlake.schemas import BROKER_EXPORT_COLUMNS, VENDOR_BARS
 from screenlake.sources.tables import read_table, stored_price_scan as _stored_price_scan
 
@@ -44,11 +43,6 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "broker_export").select("account_id", *BROKER_EXPORT_COLUMNS)
 
 
-def business_date(landed: DataFrame) -> dt.date:
-    """The date of the newest landed bar: the day a daily run screens for."""
-    return landed.agg(F.max(date_from_vendor_ts("ts"))).first()[0]
-
-
 # Bars ------------------------------------------------------------------------
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +162,19 @@ def momentum_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return momentum_scores(_prices(spark, data_dir))
 
 
+def momentum_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _momentum_ranking(_prices(spark, data_dir))
+
+
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    positions = S.watchlist_positions(_watchlist(spark, data_dir))
+    return P.watchlist_performance(positions, _asset(spark, data_dir), _prices(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.signal_backtest(I.indicator_series(_prices(spark, data_dir)))
+
+
 # Signals ---------------------------------------------------------------------
 
 def labelled_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

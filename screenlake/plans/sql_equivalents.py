@@ -417,3 +417,56 @@ labelled AS (SELECT bar_asset AS asset_id, date, rsi, sma_5, sma_10, {_BANDS} AS
 SELECT asset_id, date, band AS signal, rsi, sma_5, sma_10 FROM labelled WHERE band IS NOT NULL
 UNION ALL
 SELECT asset_id, date, trend AS signal, rsi, sma_5, sma_10 FROM labelled WHERE trend IS NOT NULL"""
+
+MOMENTUM_RANKING = f"""WITH {_BARS},
+past AS (
+  SELECT date, asset_id, CAST(close_price AS DOUBLE) AS c, unnest([
+    lag(close_price, 21) OVER w, lag(close_price, 63) OVER w, lag(close_price, 126) OVER w]) AS p
+  FROM bars WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+), scored AS (
+  SELECT date, asset_id, round(avg(c / CAST(p AS DOUBLE) - 1), 9) AS score FROM past WHERE p > 0 GROUP BY date, asset_id
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY date ORDER BY score DESC) AS rank, count(*) OVER (PARTITION BY date) AS n_ranked,
+    rank() OVER (PARTITION BY date ORDER BY score) AS low_rank
+  FROM scored
+)
+SELECT date, asset_id, score, rank, n_ranked,
+  CASE WHEN 10 * rank <= n_ranked AND 10 * low_rank > n_ranked THEN 'buy'
+       WHEN 10 * low_rank <= n_ranked AND 10 * rank > n_ranked THEN 'sell' END AS side
+FROM ranked"""
+
+WATCHLIST_PERFORMANCE = f"""WITH {_BARS}, {_POSITIONS},
+moved AS (
+  SELECT asset_id, date, CAST(close_price AS DOUBLE) AS c, CAST(lag(close_price) OVER w AS DOUBLE) AS p
+  FROM bars WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+)
+SELECT watchlist_id, date, count(*) AS n_listings, round(avg(c / p - 1), 12) AS mean_return
+FROM positions JOIN asset USING (ticker) JOIN moved USING (asset_id) WHERE p > 0 GROUP BY watchlist_id, date"""
+
+SIGNAL_BACKTEST = f"""WITH {_BARS}, {_series()},
+followed AS (
+  SELECT CAST(close_price AS DOUBLE) AS c, ['all', {_BANDS}, {_TREND}] AS met, unnest([1, 5, 20]) AS horizon,
+    unnest([lead(close_price, 1) OVER w, lead(close_price, 5) OVER w, lead(close_price, 20) OVER w]) AS later
+  FROM series WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+), seen AS (
+  SELECT unnest(met) AS signal, horizon, c, CAST(later AS DOUBLE) AS later FROM followed WHERE c > 0 AND later IS NOT NULL
+), every AS (
+  SELECT * FROM unnest(['all', 'overbought', 'oversold', 'undervalued', 'bullish', 'bearish']) a(signal), unnest([1, 5, 20]) b(horizon)
+)
+SELECT signal, horizon, count(c) AS n, count(*) FILTER (WHERE later > c) AS n_up, count(*) FILTER (WHERE later < c) AS n_down,
+  round(avg(later / c - 1), 12) AS mean_return
+FROM every LEFT JOIN seen USING (signal, horizon) GROUP BY signal, horizon"""
+
+# Staged bars have no landing time, so the smallest values win.
+NEW_STAGED_PRICES = NEW_PRICES.replace("ORDER BY landed_at, close_price", "ORDER BY close_price")
+
+NEW_SNAPSHOT_FILE_ROWS = f"""WITH snapshot AS ({WATCHED_SNAPSHOT}),
+resolved AS (
+  SELECT s.date, CAST(CAST(s.sma_5 AS VARCHAR) AS DECIMAL(10,2)) AS sma_5,
+    CAST(CAST(s.sma_10 AS VARCHAR) AS DECIMAL(10,2)) AS sma_10, CAST(CAST(s.rsi AS VARCHAR) AS DECIMAL(5,2)) AS rsi, a.asset_id
+  FROM snapshot s JOIN asset a ON a.ticker = s.ticker
+), chosen AS (
+  SELECT * FROM resolved QUALIFY row_number() OVER (PARTITION BY asset_id, date
+    ORDER BY sma_5 NULLS FIRST, sma_10 NULLS FIRST, rsi NULLS FIRST) = 1
+)
+SELECT * FROM chosen c WHERE NOT EXISTS (SELECT 1 FROM indicator_history h WHERE h.asset_id = c.asset_id AND h.date = c.date)"""

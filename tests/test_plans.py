@@ -11,7 +11,7 @@ from screenlake.schemas import VENDOR_BARS
 from screenlake.sources.tables import read_table
 
 REPORTS = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
-                 if f.__module__ == reports.__name__ and not n.startswith("_") and n != "business_date")
+                 if f.__module__ == reports.__name__ and not n.startswith("_"))
 
 
 def plan_of(df) -> str:

@@ -29,6 +29,8 @@ PAIRS = {
     "missing_tickers": sql.MISSING_TICKERS, "asset_conflicts": sql.ASSET_CONFLICTS,
     "daily_digest": sql.DAILY_DIGEST, "normalize_trades": sql.NORMALIZE_TRADES,
     "resolve_asset_by_isin": sql.RESOLVE_ASSET_BY_ISIN, "trade_rejects": sql.TRADE_REJECTS,
+    "momentum_ranking": sql.MOMENTUM_RANKING, "watchlist_performance": sql.WATCHLIST_PERFORMANCE,
+    "signal_backtest": sql.SIGNAL_BACKTEST,
     "new_trades": sql.NEW_TRADES, "new_trades_by_asset": sql.NEW_TRADES_BY_ASSET,
 }
 
