@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from screenlake.llm import repeated_bytes
 from screenlake.llm.jaccard_join import similar_groups
 from screenlake.llm.phrase_dedup import remove_repeated_phrases
 from screenlake.llm.repeated_bytes import remove_repeated_bytes, slices
@@ -62,6 +63,31 @@ def test_repeated_bytes_match_brute_force(spark):
         assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == expected
 
 
+def test_a_common_line_between_other_texts_makes_no_large_suffix_array(spark, monkeypatch):
+    rng = random.Random(8)
+    letters = lambda size: "".join(rng.choices("abcdefghij ", k=size))
+    line = letters(300)
+    texts = [letters(250) + line + letters(250) for _ in range(400)]
+    texts += [letters(90) + texts[7][200:620] + letters(90), letters(90) + texts[9][140:560] + letters(90)]
+
+    def small_only(text):
+        assert len(text) < 60_000
+        return suffix_array(text)
+
+    monkeypatch.setattr(repeated_bytes, "suffix_array", small_only)
+    seen, expected = {}, {}
+    for text in texts:
+        for at in range(len(text) - 399):
+            seen[text[at : at + 400]] = seen.get(text[at : at + 400], 0) + 1
+    for k, text in enumerate(texts):
+        gone = {x for at in range(len(text) - 399) if seen[text[at : at + 400]] > 1 for x in range(at, at + 400)}
+        expected[k] = len(gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_bytes in (1 << 20, 40_000):
+        found = remove_repeated_bytes(docs, block_bytes=block_bytes).collect()
+        assert {r.doc_id: r.n_removed for r in found} == expected and sum(expected.values()) >= 4 * 420
+
+
 def test_long_rows_are_cut_alike_wherever_they_stand():
     alone = [(a, b) for a, b in slices(np.array([0, 95]), 30, 4)]
     behind = [(a - 7, b - 7) for a, b in slices(np.array([0, 7, 102]), 30, 4)]
