@@ -16,7 +16,11 @@ MAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+#: All groups of digits in a row that could hold a card number, up to the next value of another kind.
+CARD = (r"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
+        rf"(?:[ -](?!{MAIL}|{ADDRESS}|{DATE})[0-9]++(?![A-Za-z]))*+")
+#: From each group on, as many groups as a card number can have. Those of card numbers have three digits or more.
+GROUPS = r"(?:^|[ -])(?=([0-9]++(?:[ -][0-9]++){0,5}))"
 ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD))
 #: Dates from 1800 to 2199: the 400 years after which the calendar repeats have 189 * 773 days.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (189, 773)
@@ -60,13 +64,55 @@ def refilled(found: Column, digits: Column) -> Column:
     return F.aggregate(F.split(found, ""), start, add, lambda at: at["out"])
 
 
+def card_pseudonym(found: Column, key: str) -> Column:
+    """A card number's pseudonym, with the same separators and a valid check digit."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    body = digits_permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    card = once(body, lambda body: F.concat(body, F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
+                                                                 lambda d: F.call_function("luhn_check", F.concat(body, d))), F.lit(0))))
+    return refilled(found, card)
+
+
+def is_card(found: Column) -> Column:
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+
+
+def cards_replaced(found: Column, key: str) -> Column:
+    """Groups of digits with pseudonyms for the card numbers among them.
+
+    The whole run counts first. Otherwise a card number is the longest valid run of groups of three digits or more;
+    shorter groups are left out, since almost every list of small numbers would hold a valid run.
+    """
+    def longest(groups: Column) -> Column:
+        runs = F.array(*(F.regexp_extract(groups, rf"^([0-9]{{3,}}+(?:[ -][0-9]{{3,}}+){{{more}}})", 1) for more in range(6)))
+        return F.coalesce(F.try_element_at(F.filter(runs, is_card), F.lit(-1)), F.lit(""))
+
+    def free(best: Column) -> Column:
+        """The runs that no longer one overlaps from behind."""
+        size = lambda run: F.length(F.regexp_replace(run, "[^0-9]", ""))
+        return F.transform(best, lambda run, at: F.when(F.exists(F.slice(best, at + 2, F.greatest(F.size(F.split(run, "[ -]")) - 1, F.lit(0))),
+                                                                 lambda other: size(other) > size(run)), F.lit("")).otherwise(run))
+
+    def add(at: Column, item: Column) -> Column:
+        run, group = item["run"], item["group"]
+        # A group's separator stands before it; groups of a run that was replaced are passed over.
+        return (F.when(at["skip"] > 0, F.struct(at["out"].alias("out"), (at["skip"] - 1).alias("skip")))
+                .otherwise(F.struct(F.concat(at["out"], F.regexp_extract(group, "^[ -]?", 0), F.when(run != "", card_pseudonym(run, key))
+                                             .otherwise(F.regexp_replace(group, "[ -]", ""))).alias("out"),
+                                    F.when(run != "", F.size(F.split(run, "[ -]")) - 1).otherwise(0).alias("skip"))))
+
+    best = F.transform(F.regexp_extract_all(found, F.lit(GROUPS), F.lit(1)), longest)
+    groups = F.regexp_extract_all(found, F.lit("([ -]?[0-9]++)"), F.lit(1))
+    parts = once(best, lambda best: F.zip_with(free(best), groups, lambda run, group: F.struct(run.alias("run"), group.alias("group"))))
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("skip"))
+    return F.when(is_card(found), card_pseudonym(found, key)).otherwise(F.aggregate(parts, start, add, lambda at: at["out"]))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of what ANY found, or the text itself where it is no valid value."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     size = F.length(digits)
-    body = digits_permuted(F.substr(digits, F.lit(1), size - 1), key, "card")
-    card = once(body, lambda body: F.concat(body, F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
-                                                                 lambda d: F.call_function("luhn_check", F.concat(body, d))), F.lit(0))))
     phone = F.concat(F.substr(digits, F.lit(1), size - 10), digits_permuted(F.right(digits, F.lit(10)), key, "phone"))
     quad = F.split(found, r"\.")
     number = F.aggregate(quad, F.lit(0).cast("long"), lambda total, part: total * 256 + part.cast("long"))
@@ -77,7 +123,7 @@ def pseudonym(found: Column, key: str) -> Column:
     mail = F.concat(F.lit("user-"), F.substr(F.sha2(F.concat(F.lit(key), F.lower(found), F.lit(key)), 256), F.lit(1), F.lit(16)), F.lit("@example.com"))
     return (F.when(found.contains("@"), mail).when(found.startswith("+"), refilled(found, phone))
             .when(found.rlike(f"^(?:{ADDRESS})$"), address).when(found.rlike(f"^(?:{DATE})$"), F.coalesce(date, found))
-            .when(F.call_function("luhn_check", digits), refilled(found, card)).otherwise(found))
+            .otherwise(cards_replaced(found, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:

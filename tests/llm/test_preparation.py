@@ -74,6 +74,18 @@ def test_pseudonyms_are_valid_linked_and_one_to_one(spark):
     assert sorted(r[0] for r in spark.range(19 * 23).select(moved).collect()) == list(range(19 * 23))
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"  # made-up values, as all below
+    texts = [card, spaced, f"{card} 123", f"12 {card}", f"1234 {spaced} 12 987", f"{card} 2024-02-29", f"{card} 10.0.0.1", f"{card} 12ab", f"{card}-{card}",
+             "10 20 30 40 50 60 70 80 91", "1 " * 3000 + card]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text for r in pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()]
+    new, wide = got[:2]
+    assert new != card and wide.replace(" ", "") == new
+    assert got[2:5] == [f"{new} 123", f"12 {new}", f"1234 {wide} 12 987"] and got[7:] == [f"{new} 12ab", f"{new}-{new}", texts[9], "1 " * 3000 + new]
+    assert all(a.startswith(f"{new} ") and a[17:] != b[17:] for a, b in zip(got[5:7], texts[5:7]))
+
+
 def test_conversations_follow_quotes(spark):
     rows = [(1, "First\nmessage"), (2, "Reply\n> first  message"), (3, "Third\n> Reply\n>> First\n>> message"), (4, "Lost\n> unknown\n>> First message"), (5, None), (6, "")]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
