@@ -1,18 +1,18 @@
 """Rebuild conversations from messages that quote each other, and drop the quotes.
 
 A passage is a run of lines that start with equally many ">" marks. Its hash, over its words in lower case, leads to the
-latest earlier message with the same own text. Replies hang on the message that they quote most directly.
+latest earlier message with the same own text, or else those of its paragraphs and lines to one that holds them.
+Replies hang on the message that they quote most directly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from screenlake.llm.storage import saved
 
-MARK = "(?:> ?)"
+#: Parts with fewer letters, such as a greeting, stand in many messages and count only where nothing else is found.
+TELLING = 20
 
 
 def own_text(text: Column) -> Column:
@@ -26,35 +26,53 @@ def digest(passage: Column) -> Column:
     return F.when(words != "", F.xxhash64(words))
 
 
-def quoted(text: Column, level: int) -> Column:
+def levels(text: Column) -> Column:
+    """The different numbers of quote marks that lines start with."""
+    marks = F.regexp_extract_all(text, F.lit("(?m)^((?:> ?)++)"), F.lit(1))
+    return F.array_distinct(F.transform(marks, lambda found: F.length(F.regexp_replace(found, " ", ""))))
+
+
+def quoted(text: Column, level: Column) -> Column:
     """The passages with `level` quote marks."""
-    line = f"{MARK}{{{level}}}(?!>)[^\\n]*+"
-    return F.regexp_extract_all(text, F.lit(f"(?m)(^{line}(?:\\n{line})*+)"), F.lit(1))
+    line = F.concat(F.lit("(?:> ?){"), level.cast("string"), F.lit(r"}+(?!>)[^\n]*+"))
+    return F.regexp_extract_all(text, F.concat(F.lit("(?m)(^"), line, F.lit(r"(?:\n"), line, F.lit(")*+)")), F.lit(1))
 
 
-def hashed(level: int) -> Callable[[Column], Column]:
-    return lambda passage: F.struct(F.lit(level).alias("steps"), digest(passage).alias("hash"))
+def hashed(passage: Column, level: Column) -> Column:
+    """Hashes of a passage as a whole and, if it has several lines, of its paragraphs and lines."""
+    one = lambda text, whole: F.struct(level.alias("steps"), F.lit(whole).alias("whole"), F.length(text).alias("size"), digest(text).alias("hash"))
+    parts = F.array_distinct(F.concat(F.split(passage, r"\n(?:[> \t]*+\n)++"), F.split(passage, r"\n")))
+    split = F.transform(F.filter(parts, lambda part: part != passage), lambda part: one(part, False))
+    return F.when(passage.contains("\n"), F.concat(F.array(one(passage, True)), split)).otherwise(F.array(one(passage, True)))
 
 
-def linked(messages: DataFrame, levels: int = 3, range_rows: int = 100_000) -> DataFrame:
+def linked(messages: DataFrame, range_rows: int = 100_000) -> DataFrame:
     """(id, parent, steps) of messages (id, text) that quote an earlier one; steps is the number of quote marks.
 
-    Among the quoted messages found, the one with the fewest marks counts, then the latest. Messages are searched in
-    ranges of ids, so a text that very many messages share is no single task's work.
+    Among the quoted messages found, the one with the fewest marks counts, then one quoted whole, then the one with the
+    longest quoted part, then the latest. Messages are searched in ranges of ids, so a text that very many messages share
+    is no single task's work.
     """
-    own = messages.select("id", digest(own_text(F.col("text"))).alias("hash"), F.lit(0).alias("steps"))
-    passages = F.flatten(F.array(*(F.transform(quoted(F.col("text"), k), hashed(k)) for k in range(1, levels + 1))))
-    quotes = messages.where(F.col("text").contains(">")).select("id", F.explode(passages).alias("quote")).select("id", "quote.hash", "quote.steps")
-    marked = saved(own.unionByName(quotes).where("hash is not null and id is not null"), "passages")
+    text = F.col("text")
+    own = messages.select("id", own_text(text).alias("text")).select("id", F.explode(hashed(text, F.lit(0))).alias("part"))
+    passages = F.flatten(F.transform(levels(text), lambda level: F.flatten(F.transform(quoted(text, level), lambda passage: hashed(passage, level)))))
+    quotes = messages.where(text.contains(">")).select("id", F.explode(passages).alias("part"))
+    marked = saved(own.unionByName(quotes).select("id", "part.*").where("hash is not null and id is not null"), "passages")
     low, high, count = marked.agg(F.min("id"), F.max("id"), F.count("id")).first()
     width = max(1, ((high or 0) - (low or 0) + 1) * range_rows // max(count, range_rows))
-    ranged = marked.withColumn("range", F.floor(F.col("id") / width)).withColumn("source", F.when(F.col("steps") == 0, F.col("id")))
+    ranged = (marked.withColumn("range", F.floor(F.col("id") / width)).withColumn("holder", F.when(F.col("steps") == 0, F.col("id")))
+              .withColumn("source", F.when(F.col("whole"), F.col("holder"))))
     earlier = Window.partitionBy("hash", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    near = ranged.withColumn("near", F.max("source").over(earlier))
+    near = ranged.select("id", "hash", "range", "steps", "whole", "size", F.max("source").over(earlier).alias("near"), F.max("holder").over(earlier).alias("near_part"))
     before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    far = ranged.groupBy("hash", "range").agg(F.max("source").alias("last")).select("hash", "range", F.max("last").over(before).alias("far")).where("far is not null")
-    found = near.where("steps > 0").join(far, ["hash", "range"], "left").withColumn("parent", F.coalesce("near", "far")).where("parent is not null")
-    best = found.groupBy("id").agg(F.min(F.struct("steps", (-F.col("parent")).alias("parent"))).alias("best"))
+    far = (ranged.groupBy("hash", "range").agg(F.max("source").alias("source"), F.max("holder").alias("holder"))
+           .select("hash", "range", F.max("source").over(before).alias("far"), F.max("holder").over(before).alias("far_part")).where("far_part is not null"))
+    found = (near.where("steps > 0").join(far, ["hash", "range"], "left").withColumn("exact", F.when(F.col("whole"), F.coalesce("near", "far")))
+             .withColumn("parent", F.coalesce("exact", "near_part", "far_part")).where("parent is not null"))
+    partial = F.col("exact").isNull()
+    best = found.groupBy("id").agg(F.min(F.struct(
+        (partial & (F.col("size") < TELLING)).alias("vague"), "steps", partial.alias("partial"), F.when(partial, -F.col("size")).alias("size"),
+        (-F.col("parent")).alias("parent"))).alias("best"))
     return best.select("id", (-F.col("best.parent")).alias("parent"), "best.steps")
 
 

@@ -93,6 +93,16 @@ def test_conversations_follow_quotes(spark):
         (1, 0, None, "First\nmessage"), (1, 1, 1, "Reply"), (1, 2, 2, "Third"), (1, 2, 1, "Lost"), (5, 0, None, None), (6, 0, None, "")]
 
 
+def test_replies_to_parts_and_deep_quotes_find_their_conversation(spark):
+    # Made-up messages.
+    first = "Hello all,\n\nshall we meet on Monday morning?\n\nWho brings the\nold projector along?"
+    rows = [(1, first), (2, "Hello all,\n\nsomething else"), (3, "> shall we meet on Monday morning?\nYes.\n> Who brings the old projector along?\nI do."),
+            (4, "Only this\n> old projector along?"), (5, "Deep\n> lost\n>> lost too\n>>> gone\n>>>> never seen\n> > > > > Hello all,\n>>>>> something else"),
+            (6, "Greeting\n> Hello all,\n>> Only this")]
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
+    assert [(r.conversation_id, r.depth, r.parent_id) for r in found] == [(1, 0, None), (2, 0, None), (1, 1, 1), (1, 1, 1), (2, 5, 2), (1, 3, 4)]
+
+
 def test_fingerprints_tell_equal_alike_and_other_texts(spark):
     words = [f"t{k}" for k in range(200)]
     texts = [" ".join(words[k : k + 60]) for k in range(0, 140, 7)] + [" ".join(words[:60]), "", None, "rare words"]
