@@ -16,9 +16,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of texts that share four fifths of their 5-word shingles."""
-    groups = jaccard_join.similar_groups(docs, shingle=5, similarity=0.8)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of texts that share four fifths of their 5-word shingles: one with the smallest id."""
+    # Rows may share an id or have none, so the text's hash tells them apart.
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+    marked = docs.withColumn("row", row)
+    groups = saved(jaccard_join.similar_groups(marked.select("row", "text"), "row", shingle=5, similarity=0.8), "groups")
+    kept = marked.join(groups.where("row != component_id").select("row").distinct(), "row", "left_anti")
+    repeated = groups.where("n_shingles > 0 and row = component_id").groupBy("row").count().where("count > 1").select("row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+        kept = kept.join(repeated, "row", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

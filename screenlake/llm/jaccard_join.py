@@ -280,6 +280,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sets = Sets(rows["text"], shingle)
                 yield pa.RecordBatch.from_pydict({"id": rows["id"], "n_shingles": sets.sizes, "node": sets.nodes(), "sketch": pa.array(sets.sketches(), pa.binary())})
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in hashing.portions(batch, "text"):
+                yield pa.RecordBatch.from_pydict({"id": rows["id"], "node": Sets(rows["text"], shingle).nodes(), "text": rows["text"]})
+
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("region")
         regions, nodes, sets = table["region"].to_numpy(), table["node"].to_numpy(), Sets(table["text"], shingle)
@@ -294,9 +299,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = saved(candidate_links(docs, shingle, similarity, buckets), "links")
     sketches = profiles.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     regions = components(likely(links, sketches, similarity)).withColumnRenamed("component", "region")
-    # One document stands for all that have its set.
-    chosen = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id")).join(regions, "node")
-    members = saved(docs.join(chosen, "id").select("region", "node", "text").dropDuplicates(["region", "node"]), "members")
+    # One document stands for all that have its set. Its id alone may belong to rows with other sets, or be null.
+    chosen = profiles.groupBy("node").agg(F.min("id").alias("first")).join(regions, "node")
+    texts = docs.mapInArrow(keyed, f"id {kind}, node long, text string").join(chosen, "node").where(F.col("id").eqNullSafe(F.col("first")))
+    members = saved(texts.select("region", "node", "text").dropDuplicates(["region", "node"]), "members")
     joined, sized = [], members.groupBy("region").count()
     while True:
         large = sized.where(F.col("count") > region_limit)

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import without_near_copies
 from screenlake.llm import repeated_bytes
 from screenlake.llm.jaccard_join import similar_groups
 from screenlake.llm.phrase_dedup import remove_repeated_phrases
@@ -111,6 +112,17 @@ def test_groups_match_brute_force(spark, shingle, percent, limit):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_rows_that_share_an_id_or_have_none_are_grouped_by_text(spark):
+    words = [f"w{k}" for k in range(400)]
+    long, other, third = " ".join(words[:100]), " ".join(words[100:200]), " ".join(words[200:300])
+    rows = [(7, long), (7, other), (7, other), (8, long + " x"), (9, other + " x"), (None, third), (None, third + " x"), (None, third), (3, third + " x y"), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = similar_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3)] * 3 + [(3, 3), (5, 5), (5, 5), (7, 7), (7, 7), (7, 7), (8, 7), (9, 7)]
+    kept = without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, third + " x y"), (5, ""), (5, ""), (7, long), (7, other)])
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_phrases(empty).count() == remove_repeated_bytes(empty).count() == similar_groups(empty).count() == 0
