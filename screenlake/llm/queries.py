@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from screenlake.llm import decontamination, jaccard_join, mixing, phrase_dedup, pseudonyms, repeated_bytes as long_repeats, token_files, toxicity
+from screenlake.llm import (
+    alignment, byte_pairs, decontamination, jaccard_join, mixing, periodic_runs, phrase_dedup, pseudonyms,
+    repeated_bytes as long_repeats, token_files, toxicity,
+)
 from screenlake.llm.storage import new_folder
 
 
@@ -75,3 +78,34 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text with pseudonyms for personal numbers, dates and addresses, and how many there are."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY", "not a secret"))
+
+
+def collapsed_texts(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated phrases, the longest of them, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period))), 1)
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, longest).alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "longest.start", (-F.col("longest.col1")).alias("length"), "longest.period",
+        F.expr("1000 * -longest.col1 div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens under a byte-level and a sentencepiece vocabulary, and how they align."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.alignments(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of its byte-level tokens, and digests of their ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = byte_pairs.encoded(table(spark, data_dir, "documents"), ranks)
+    return found.select(
+        "doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded("tokens", ranks), 256).alias("decoded_sha256"))
