@@ -4,7 +4,7 @@ The folder holds the tables by name: ``vendor_bars`` (landed raw bars),
 ``asset``, ``watchlist``, ``price_history``, ``indicator_history``,
 ``broker_export`` and ``booked_trades``, each as ``<name>.parquet``.  Every
 function takes ``(spark, data_dir)``, reads only the tables it needs and
-returns a lazy DataFrame; nothing is written.
+returns a lazy DataFrame; none of these tables is written to.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from screenlake.operators import assets as A, bars as B, indicators as I, loads as L, performance as P, signals as S, trades as T
+from screenlake.operators import matching as _matching, portfolio as _portfolio, positions as _positions
 from screenlake.operators.momentum import momentum_ranking as _momentum_ranking, momentum_scores
 from screenlake.schemas import BROKER_EXPORT_COLUMNS, VENDOR_BARS
 from screenlake.sources.tables import read_table, stored_price_scan as _stored_price_scan
@@ -259,3 +260,20 @@ def new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_trades_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.new_trades(_accepted_trades(spark, data_dir), read_table(spark, data_dir, "booked_trades"),
                         match_asset=True)
+
+
+def trade_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _positions.trade_positions(read_table(spark, data_dir, "booked_trades"))
+
+
+def trade_signal_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    trades = read_table(spark, data_dir, "booked_trades")
+    return _portfolio.trade_signal_review(trades, I.indicator_series(_prices(spark, data_dir)))
+
+
+def portfolio_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _portfolio.month_values(read_table(spark, data_dir, "booked_trades"), _prices(spark, data_dir), _asset(spark, data_dir))
+
+
+def asset_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _matching.asset_match_suggestions(_exports(spark, data_dir), _asset(spark, data_dir))

@@ -470,3 +470,34 @@ resolved AS (
     ORDER BY sma_5 NULLS FIRST, sma_10 NULLS FIRST, rsi NULLS FIRST) = 1
 )
 SELECT * FROM chosen c WHERE NOT EXISTS (SELECT 1 FROM indicator_history h WHERE h.asset_id = c.asset_id AND h.date = c.date)"""
+
+# Accounts ------------------------------------------------------------------------
+
+TRADE_SIGNAL_REVIEW = f"""WITH {_BARS}, {_series()},
+known AS (
+  SELECT t.*, s.date AS signal_date, s.rsi, CASE WHEN s.rsi < 30 THEN 'buy' WHEN s.rsi > 70 THEN 'sell' ELSE 'none' END AS advice
+  FROM booked_trades t ASOF LEFT JOIN series s ON t.asset_id = s.asset_id AND t.date > s.date)
+SELECT account_id, asset_id, date, time, quantity, price, signal_date, rsi, advice,
+       CASE WHEN advice = 'none' OR quantity = 0 THEN NULL ELSE (advice = 'buy') = (quantity > 0) END AS followed
+FROM known"""
+
+PORTFOLIO_MONTH_VALUES = """WITH
+ends AS (SELECT max(date) AS day FROM price_history GROUP BY date_trunc('month', date)),
+held AS (SELECT account_id, asset_id, day, sum(quantity) AS position FROM booked_trades t JOIN ends ON t.date <= day
+         GROUP BY account_id, asset_id, day HAVING sum(quantity) <> 0),
+closes AS (SELECT asset_id, date, min(close_price) AS close_price FROM price_history WHERE asset_id IS NOT NULL GROUP BY asset_id, date),
+priced AS (SELECT h.*, c.close_price FROM held h ASOF LEFT JOIN closes c ON h.asset_id = c.asset_id AND h.day >= c.date)
+SELECT account_id, day AS date, currency, count(*) AS n_held, count(*) FILTER (WHERE close_price IS NULL) AS n_unpriced,
+       CAST(coalesce(sum(CAST(position AS DECIMAL(20, 0)) * close_price), 0) AS DECIMAL(38, 2)) AS market_value
+FROM priced LEFT JOIN asset USING (asset_id) GROUP BY account_id, day, currency"""
+
+# Compares every product name with every asset's name.
+ASSET_MATCH_SUGGESTIONS = r"""WITH
+traded AS (SELECT isin, product, count(*) AS n FROM broker_export WHERE isin IS NOT NULL
+           AND isin NOT IN (SELECT isin FROM asset WHERE isin IS NOT NULL) GROUP BY isin, product),
+products AS (SELECT isin, list_distinct(list_transform(regexp_extract_all(product, '[\p{L}\p{Nd}]+'), lambda x: lower(x))) AS words FROM traded),
+named AS (SELECT asset_id, list_distinct(list_transform(regexp_extract_all(name, '[\p{L}\p{Nd}]+'), lambda x: lower(x))) AS words FROM asset),
+pairs AS (SELECT isin, asset_id, max(len(list_intersect(p.words, a.words)) / len(list_distinct(list_concat(p.words, a.words)))) AS similarity
+          FROM products p, named a WHERE len(p.words) > 0 AND len(a.words) > 0 GROUP BY isin, asset_id)
+SELECT isin, asset_id, similarity, (SELECT CAST(sum(n) AS BIGINT) FROM traded t WHERE t.isin = p.isin) AS n_trades
+FROM pairs p WHERE similarity >= 0.5 AND similarity = (SELECT max(similarity) FROM pairs q WHERE q.isin = p.isin)"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "screenlake",
@@ -44,3 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/screenlake-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df written to the shared folder with its partitions and their order, so that nothing recomputes them.
+
+    A local session that names no shared folder gets a temporary one.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="screenlake-checkpoints-"))
+    return df.checkpoint()

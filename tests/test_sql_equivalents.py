@@ -31,6 +31,8 @@ PAIRS = {
     "resolve_asset_by_isin": sql.RESOLVE_ASSET_BY_ISIN, "trade_rejects": sql.TRADE_REJECTS,
     "momentum_ranking": sql.MOMENTUM_RANKING, "watchlist_performance": sql.WATCHLIST_PERFORMANCE,
     "signal_backtest": sql.SIGNAL_BACKTEST,
+    "trade_signal_review": sql.TRADE_SIGNAL_REVIEW, "portfolio_month_values": sql.PORTFOLIO_MONTH_VALUES,
+    "asset_match_suggestions": sql.ASSET_MATCH_SUGGESTIONS,
     "new_trades": sql.NEW_TRADES, "new_trades_by_asset": sql.NEW_TRADES_BY_ASSET,
 }
 
