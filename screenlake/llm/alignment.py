@@ -12,8 +12,6 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,38 +27,38 @@ from screenlake.llm.storage import saved
 _aligners: dict[tuple[str, str], Aligner] = {}
 VECTOR = "part long, counts binary"
 #: Bytes of text aligned at once: the more, the fewer stretches are tokenized again.
-PORTION = 16 << 20
+PORTION = 6 << 20
+#: Stretches that are tokenized as one text.
+BUNDLE = 64
 
 
 @dataclass
 class Stretches:
-    """The distinct stretches of some texts, their tokens, and the links: pairs of tokens that end together."""
+    """The distinct stretches of some texts, their tokens, and the links: pairs of tokens that end together.
+
+    Tokens follow `order`, the numbers of the whole stretches. The links are the tokens' places, in the same order.
+    """
 
     rows: list[np.ndarray]
     whole: np.ndarray
+    order: np.ndarray
     firsts: np.ndarray
     seconds: np.ndarray
-    first_counts: np.ndarray
-    second_counts: np.ndarray
+    first_owners: np.ndarray
+    second_owners: np.ndarray
     first_links: np.ndarray
     second_links: np.ndarray
 
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The stretch of each link."""
-        return np.repeat(np.arange(len(self.whole)), self.first_counts)[self.first_links]
-
     def keys(self) -> np.ndarray:
         return pair_keys(self.firsts[self.first_links], self.seconds[self.second_links])
 
-    def groups(self) -> list[str]:
-        """Each stretch's groups, such as `a1,a2|b1;a3|b2,b3`."""
-        a, b = list(map(str, self.firsts.tolist())), list(map(str, self.seconds.tolist()))
-        found, at, from_ = [[] for _ in self.whole], 0, 0
-        for owner, i, j in zip(self.owners.tolist(), (self.first_links + 1).tolist(), (self.second_links + 1).tolist()):
-            found[owner].append(f"{','.join(a[at:i])}|{','.join(b[from_:j])}")
-            at, from_ = i, j
-        return [";".join(own) for own in found]
+    def owners(self) -> np.ndarray:
+        """The stretch of each link."""
+        return self.first_owners[self.first_links]
+
+    def counts(self) -> np.ndarray:
+        """A row for each stretch: its tokens of either kind and its links."""
+        return np.column_stack([np.bincount(x, minlength=len(self.whole)) for x in (self.first_owners, self.second_owners, self.owners())])
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -89,6 +87,7 @@ class Aligner:
         self.second_bytes = [self._bytes(k) for k in range(self.second.get_piece_size())]
         self.first_sizes, self.second_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.first_bytes, self.second_bytes))
         self.space = self.second.piece_to_id("▁")
+        self.marked = [f"{k}{sign}" for known, signs in ((self.first_bytes, ",|"), (self.second_bytes, ",;")) for k in range(len(known)) for sign in signs]
 
     def _bytes(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
@@ -114,22 +113,37 @@ class Aligner:
         numbers: dict[str, int] = {}
         rows = [np.array([numbers.setdefault(x, len(numbers)) for x in STRETCH.findall(f" {text}")] if text else [], np.int64) for text in texts]
         stretches = list(numbers)
-        firsts, seconds = [], []
-        for at in range(0, len(stretches), 10_000):
-            some = stretches[at : at + 10_000]
-            firsts += [x.ids for x in self.first.encode_batch_fast(some, add_special_tokens=False)]
-            seconds += self._seconds(some)
-        own = [x.encode() for x in stretches]
-        whole = np.ones(len(own), bool)
-        if not (given_back(own, firsts, self.first_bytes) and given_back(own, seconds, self.second_bytes)):
-            for k, x in enumerate(own):
-                if not (given_back([x], firsts[k : k + 1], self.first_bytes) and given_back([x], seconds[k : k + 1], self.second_bytes)):
-                    firsts[k], seconds[k], whole[k] = [], [], False
-        sizes = [np.array(list(map(len, ids)), np.int64) for ids in (firsts, seconds)]
-        flat = [np.fromiter(chain.from_iterable(ids), np.int64) for ids in (firsts, seconds)]
-        ends = np.cumsum(self.first_sizes[flat[0]]), np.cumsum(self.second_sizes[flat[1]])
-        _, first_links, second_links = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        return Stretches(rows, whole, *flat, *sizes, first_links, second_links)
+        # Neighbours are tokenized together, unless white space at the end of one would run into the next.
+        closed = np.flatnonzero([x[-1].isspace() for x in stretches]) + 1
+        cuts = np.unique(np.concatenate([np.arange(0, len(stretches), BUNDLE), closed, [len(stretches)]])).tolist()
+        order, firsts, seconds = [], [], []
+        ranges = list(zip(cuts, cuts[1:]))
+        while ranges:
+            failed = []
+            for at in range(0, len(ranges), 200):
+                some = ranges[at : at + 200]
+                for (begin, end), tokens in zip(some, self._tokens(["".join(stretches[a:b]) for a, b in some])):
+                    if tokens:
+                        order.extend(range(begin, end))
+                        firsts.extend(tokens[0])
+                        seconds.extend(tokens[1])
+                    elif end - begin > 1:
+                        failed += [(k, k + 1) for k in range(begin, end)]
+            ranges = failed
+        order, firsts, seconds = (np.array(x, np.int64) for x in (order, firsts, seconds))
+        whole = np.zeros(len(stretches), bool)
+        whole[order] = True
+        ends = np.cumsum(np.array([len(x.encode()) for x in stretches], np.int64)[order])
+        first_ends, second_ends = np.cumsum(self.first_sizes[firsts]), np.cumsum(self.second_sizes[seconds])
+        owners = [order[np.searchsorted(ends, x)] for x in (first_ends, second_ends)]
+        links = [np.flatnonzero(np.isin(a, b)) for a, b in ((first_ends, second_ends), (second_ends, first_ends))]
+        return Stretches(rows, whole, order, firsts, seconds, *owners, *links)
+
+    def _tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Both tokenizers' ids of each text; None if either doesn't give its bytes back."""
+        firsts = [x.ids for x in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        return [(a, b) if text.encode() == spelled(a, self.first_bytes) == spelled(b, self.second_bytes) else None
+                for text, a, b in zip(texts, firsts, self._seconds(texts))]
 
     def _seconds(self, stretches: list[str]) -> list[list[int]]:
         """The model puts a space before what it gets: it replaces the stretch's own, or goes again before a line end."""
@@ -137,10 +151,22 @@ class Aligner:
         ids = self.second.encode([x[1:] if own else x for x, own in zip(stretches, spaced)], num_threads=1)
         return [(x or [self.space]) if own else x[1:] for x, own in zip(ids, spaced)]
 
+    def groups(self, found: Stretches) -> list[str]:
+        """Each stretch's groups, such as `a1,a2|b1;a3|b2,b3;`, put together from ids with the sign behind them."""
+        a, b = np.arange(len(found.firsts)), np.arange(len(found.seconds))
+        link_of_a, link_of_b = np.searchsorted(found.first_links, a), np.searchsorted(found.second_links, b)
+        pieces = np.empty(len(a) + len(b), np.int64)
+        pieces[a + np.concatenate([[0], found.second_links + 1])[link_of_a]] = 2 * found.firsts + (found.first_links[link_of_a] == a)
+        pieces[b + found.first_links[link_of_b] + 1] = 2 * (len(self.first_bytes) + found.seconds) + (found.second_links[link_of_b] == b)
+        signed, texts, at = list(map(self.marked.__getitem__, pieces.tolist())), [""] * len(found.whole), 0
+        for number, end in zip(found.order.tolist(), np.cumsum(found.counts()[found.order, :2].sum(1)).tolist()):
+            texts[number] = "".join(signed[at:end])
+            at = end
+        return texts
+
 
-def given_back(stretches: list[bytes], ids: list[list[int]], tokens: list[bytes]) -> bool:
-    """Whether the tokens of every stretch hold exactly its bytes."""
-    return all(map(bytes.__eq__, stretches, (b"".join(map(tokens.__getitem__, own)) for own in ids)))
+def spelled(ids: list[int], tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def aligner(first: str, second: str) -> Aligner:
@@ -159,7 +185,7 @@ def count_pairs(docs: DataFrame, first: str, second: str, pairs: PerfectHash, te
                 found = own.align(part[text_col].to_pylist())
                 used = [row for row in found.rows if found.whole[row].all()]
                 uses = np.bincount(np.concatenate([*used, np.zeros(0, np.int64)]), minlength=len(found.whole))
-                np.add.at(counts, pairs.numbers(found.keys()), uses[found.owners])
+                np.add.at(counts, pairs.numbers(found.keys()), uses[found.owners()])
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "counts": pa.array([counts.tobytes()], pa.binary())})
 
     return tree_sum(saved(docs.select(text_col).mapInArrow(count, VECTOR), "pair-counts"), len(pairs))
@@ -204,15 +230,13 @@ def alignments(docs: DataFrame, first: str, second: str, id_col: str = "doc_id",
         for batch in batches:
             for part in portions(batch, text_col, PORTION):
                 found = own.align(part[text_col].to_pylist())
-                numbers = pairs.numbers(found.keys())
-                links = np.bincount(found.owners, minlength=len(found.whole))
-                sums = np.zeros((len(found.whole), 2), np.int64)
-                np.add.at(sums, found.owners, np.stack([best[numbers], counts[numbers]], 1))
-                values = np.column_stack([found.first_counts, found.second_counts, links, links, sums])
-                texts = found.groups()
+                numbers, counted, owners = pairs.numbers(found.keys()), found.counts(), found.owners()
+                sums = [np.bincount(owners, x[numbers], len(found.whole)).astype(np.int64) for x in (best, counts)]
+                values = np.column_stack([counted, counted[:, 2], *sums])
+                texts = own.groups(found)
                 rows = [row if found.whole[row].all() else row[:0] for row in found.rows]
                 totals = np.array([values[row].sum(0) for row in rows])
-                groups = [";".join([texts[k] for k in row.tolist()]) for row in rows]
+                groups = ["".join([texts[k] for k in row.tolist()])[:-1] for row in rows]
                 yield pa.RecordBatch.from_arrays([part[id_col], *map(pa.array, totals.T), pa.array(groups, pa.string())], schema.fieldNames())
 
     return docs.select(id_col, text_col).mapInArrow(align, schema)
