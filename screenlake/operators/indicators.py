@@ -98,6 +98,19 @@ def indicator_series(prices: DataFrame, key: str = "asset_id", rsi_window: int =
     return out.select(key, "date", "close_price", sma_column_name(short), sma_column_name(long), "rsi")
 
 
+def series_since(prices: DataFrame, changed: DataFrame, key: str = "asset_id") -> DataFrame:
+    """``indicator_series`` from each asset's earliest changed bar on; other assets and earlier dates are left out.
+
+    ``changed`` holds the bars that were added to ``prices``.  A bar can only change values from its own date on, and
+    these rest on the ten days before it, so no other rows reach the windows.
+    """
+    first = changed.groupBy(key).agg(F.min("date").alias("_first"))
+    touched = prices.join(first, key)
+    before = latest_dates_slice(touched.where(F.col("date") < F.col("_first")), default_lookback_rows(), key)
+    known = before.unionByName(touched.where(F.col("date") >= F.col("_first"))).drop("_first")
+    return indicator_series(known, key).join(first, key).where(F.col("date") >= F.col("_first")).drop("_first")
+
+
 def rsi(prices: DataFrame, key: str = "asset_id", window: int = RSI_WINDOW) -> DataFrame:
     """RSI over simple means for every stored bar."""
     return indicator_series(prices, key, rsi_window=window).select(key, "date", "rsi")

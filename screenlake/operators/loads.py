@@ -22,7 +22,11 @@ def within_dates(stored: DataFrame, bounds: tuple | None) -> DataFrame:
     """Limit the stored side of an anti-join to a [first, last] date range when given."""
     if bounds is None or bounds[0] is None:
         return stored
-    return stored.where(F.col("date").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    first, last = (F.lit(bound).cast("date") for bound in bounds)
+    if "month" in stored.columns:
+        # A table partitioned by month: the others aren't read.
+        stored = stored.where(F.col("month").between(F.trunc(first, "month"), F.trunc(last, "month")))
+    return stored.where(F.col("date").between(first, last))
 
 
 def new_prices(winners: DataFrame, stored: DataFrame, bounds: tuple | None = None) -> DataFrame:

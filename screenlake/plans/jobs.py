@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from screenlake.operators.bars import (
     accepted_bars, asset_ids_by, bar_rejects, check_and_resolve_bars, first_landed_bars, normalize_bars, period_filter,
 )
-from screenlake.operators.indicators import indicator_series, latest_indicators, round_indicators
+from screenlake.operators.indicators import indicator_series, latest_indicators, round_indicators, series_since
 from screenlake.operators.loads import new_indicators, new_prices, new_trades, trades_left_to_book
 from screenlake.operators.signals import (
     daily_digest, watched_snapshot, watched_snapshot_by_ticker, watchlist_positions,
@@ -149,12 +149,17 @@ def load_snapshot_file(spark: SparkSession, snapshot_path: str, asset: DataFrame
     return append_indicator_rows(spark, rows, indicator_table)
 
 
-def indicator_backfill(spark: SparkSession, price_table: Location, indicator_table: Location) -> DataFrame:
-    """Append the rounded indicators of every stored bar missing from the history; return them."""
+def indicator_backfill(spark: SparkSession, price_table: Location, indicator_table: Location,
+                       changed: DataFrame | None = None) -> DataFrame:
+    """Append the rounded indicators of every stored bar missing from the history; return them.
+
+    ``changed`` holds the bars stored since the last backfill, such as ``load_prices`` returns them.  Given these, only
+    their assets are computed, each from its earliest new bar on, with the same result.
+    """
     prices = read_stored(spark, price_table, PRICE_TABLE)
-    rows = round_indicators(indicator_series(prices))
+    series = indicator_series(prices) if changed is None else series_since(prices, changed)
     history = read_stored(spark, indicator_table, INDICATOR_TABLE)
-    new = new_indicators(rows, history).checkpoint()
+    new = new_indicators(round_indicators(series), history).checkpoint()
     append_rows(new, indicator_table)
     return new
 
@@ -193,7 +198,7 @@ def load_trades(spark: SparkSession, exports: DataFrame, asset: DataFrame, booke
 
 def _log_beside(table: Location) -> str:
     if not isinstance(table, str):
-        raise ValueError("a load into a JDBC table needs a log_dir")
+        raise ValueError("a load into a table that is not a folder needs a log_dir")
     return f"{table.rstrip('/')}.log"
 
 

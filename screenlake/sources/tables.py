@@ -1,4 +1,4 @@
-"""Stored fact tables: Parquet folders by default, or JDBC tables.
+"""Stored fact tables: Parquet folders by default, catalog tables in buckets, or JDBC tables.
 
 The fact tables are append-only.  ``append_rows`` adds files (or inserts rows)
 and never rewrites what is there; callers materialise the rows to append first,
@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,7 +26,21 @@ class JdbcTable:
     num_partitions: int | None = None
 
 
-Location = str | JdbcTable
+@dataclass(frozen=True)
+class BucketedTable:
+    """A catalog table in partitions by month, each in buckets by the key that loads look up.
+
+    A load then reads only the months its batch touches, and its anti-join moves the batch to the buckets and leaves the
+    stored rows where they are.  ``buckets`` should be no less than ``spark.sql.shuffle.partitions``, or Spark may move
+    both sides.  ``path`` sets the folder; without it the table lies in the warehouse.
+    """
+    name: str
+    key: tuple[str, ...]
+    buckets: int = 200
+    path: str | None = None
+
+
+Location = str | BucketedTable | JdbcTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,6 +65,8 @@ def read_stored(spark: SparkSession, location: Location, schema: StructType | No
                       .option("lowerBound", location.lower_bound).option("upperBound", location.upper_bound)
                       .option("numPartitions", location.num_partitions))
         return reader.load()
+    if isinstance(location, BucketedTable):
+        return spark.table(location.name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(location)
 
@@ -64,12 +80,18 @@ def append_rows(df: DataFrame, location: Location, batch_size: int = 10000) -> N
             writer = writer.option(k, v)
         writer.save()
         return
+    if isinstance(location, BucketedTable):
+        # One task per bucket and month, so that an append adds one file to each bucket it touches.
+        rows = df.withColumn("month", F.trunc("date", "month")).repartition(location.buckets, *location.key)
+        writer = rows.write.mode("append").partitionBy("month").bucketBy(location.buckets, *location.key).sortBy(*location.key)
+        (writer.option("path", location.path) if location.path else writer).saveAsTable(location.name)
+        return
     df.write.mode("append").parquet(location)
 
 
 def copy_table(df: DataFrame, location: Location) -> Location:
     """Write a DataFrame as a new stored table (fails if the Parquet folder exists)."""
-    if isinstance(location, JdbcTable):
+    if not isinstance(location, str):
         append_rows(df, location)
     else:
         df.write.mode("errorifexists").parquet(location)

@@ -9,7 +9,8 @@ it died in.
 
 Price streams take landed files oldest first and treat every landing (the rows
 with one ``landed_at``) as a whole, however many files it came in: a batch keeps
-back the newest landing it has seen until a later one arrives or the run ends.
+back the newest landing it has seen until a later one arrives, the run ends, or
+nothing has arrived for a while.
 
 No watermark is used: a late bar is loaded whenever its key is new, as the
 batch load does, so no state would ever be safe to drop.
@@ -17,7 +18,10 @@ batch load does, so no state would ever be safe to drop.
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -92,22 +96,58 @@ def price_stream(spark: SparkSession, landed_dir: str, fmt: str = "parquet", sch
             .load(landed_dir))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, every: str = "1 minute") -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a price stream runs: once over what has landed, or on and on.
+
+    One that goes on looks for files ``every`` so often.  After ``quiet_seconds`` without new ones it takes the newest
+    landing for complete; rows of it that still arrive are loaded as a later landing.
+    """
+    available_now: bool = True
+    files_per_batch: int = 1
+    every: str = "1 minute"
+    quiet_seconds: float = 1800
+
+
 def _run_by_landing(spark: SparkSession, landed_dir: str, state_dir: str, process: Callable[[DataFrame, int], None],
-                    available_now: bool, files_per_batch: int) -> StreamingQuery:
+                    pace: Pace) -> StreamingQuery:
     """Stream landed files to ``process(rows, step)``, which gets each landing whole and may be replayed.
 
-    Batch N is step 2N.  Step 2N + 1 is left for the landing that batch N kept back, should the run end with it.
+    Batch N is step 2N.  Step 2N + 1 is left for the landing that batch N kept back, should nothing follow it.
     With ``available_now`` this returns once everything landed is processed.
     """
+    turn, arrived = threading.Lock(), time.monotonic()
+
     def kept_back(batch_id: int) -> DataFrame:
         return spark.read.schema(VENDOR_BARS).parquet(_batch_path(state_dir, "kept_back", batch_id))
 
+    def release() -> None:
+        """Process the landing that the last batch kept back, unless that is done."""
+        if path_exists(spark, f"{state_dir}/kept_back"):
+            batches = spark.read.schema("ticker string, batch_id int").parquet(f"{state_dir}/kept_back")
+            last = batches.agg(F.max("batch_id")).first()[0]
+            if last is not None and (pace.available_now or not path_exists(spark, _batch_path(state_dir, "rejects", 2 * last + 1))):
+                process(kept_back(last), 2 * last + 1)
+
+    def release_when_quiet(query: StreamingQuery) -> None:
+        while query.isActive:
+            time.sleep(min(pace.quiet_seconds, 30))
+            with turn:
+                if query.isActive and time.monotonic() - arrived >= pace.quiet_seconds:
+                    release()
+
+    def take_turn(batch: DataFrame, batch_id: int) -> None:
+        nonlocal arrived
+        with turn:
+            handle(batch, batch_id)
+            arrived = time.monotonic()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if path_exists(spark, _batch_path(state_dir, "kept_back", batch_id - 1)):
             if path_exists(spark, _batch_path(state_dir, "rejects", 2 * batch_id - 1)):
@@ -120,34 +160,32 @@ def _run_by_landing(spark: SparkSession, landed_dir: str, state_dir: str, proces
             _batch_path(state_dir, "kept_back", batch_id))
         process(batch.where(F.col("landed_at").isNull() | (F.col("landed_at") < newest)), 2 * batch_id)
 
-    query = _run(price_stream(spark, landed_dir, files_per_batch=files_per_batch), handle,
-                 f"{state_dir}/checkpoint", available_now)
-    if available_now:
+    query = _run(price_stream(spark, landed_dir, files_per_batch=pace.files_per_batch), take_turn,
+                 f"{state_dir}/checkpoint", pace.available_now, pace.every)
+    if pace.available_now:
         query.awaitTermination()
-        if path_exists(spark, f"{state_dir}/kept_back"):
-            batches = spark.read.schema("ticker string, batch_id int").parquet(f"{state_dir}/kept_back")
-            last = batches.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                process(kept_back(last), 2 * last + 1)
+        release()
+    else:
+        threading.Thread(target=release_when_quiet, args=(query,), daemon=True).start()
     return query
 
 
 def incremental_price_ingest(spark: SparkSession, landed_dir: str, asset: DataFrame, price_table: Location,
                              state_dir: str, available_now: bool = True,
                              after_batch: Callable[[DataFrame, int], None] | None = None,
-                             files_per_batch: int = 1) -> StreamingQuery:
+                             files_per_batch: int = 1, **pace) -> StreamingQuery:
     """Stream landed vendor bars into the price table, batch by batch, restartably.
 
     ``after_batch(appended, batch_id)`` runs once the batch's rows are stored.
     With ``available_now`` the call processes what has landed and returns the
-    finished query.
+    finished query.  ``pace`` may set ``every`` and ``quiet_seconds`` (see ``Pace``).
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         appended = process_price_batch(spark, batch, batch_id, asset, price_table, state_dir)
         if after_batch is not None:
             after_batch(appended, batch_id)
 
-    return _run_by_landing(spark, landed_dir, state_dir, process, available_now, files_per_batch)
+    return _run_by_landing(spark, landed_dir, state_dir, process, Pace(available_now, files_per_batch, **pace))
 
 
 def appended_bars(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -168,27 +206,45 @@ def _snapshot_of(prices: DataFrame) -> DataFrame:
     return latest_indicators(prices).select("asset_id", "date", "sma_5", "sma_10", "rsi")
 
 
+def _recent_bars(spark: SparkSession, state_dir: str, step: int) -> DataFrame:
+    """The last ten days of every asset's bars as the steps before this one left them."""
+    kept = spark.read.schema("asset_id bigint, batch_id int").parquet(f"{state_dir}/recent")
+    last = kept.where(F.col("batch_id") < step).agg(F.max("batch_id")).first()[0]
+    return spark.read.schema(PRICE_TABLE).parquet(_batch_path(state_dir, "recent", last))
+
+
 def streaming_indicator_refresh(spark: SparkSession, landed_dir: str, asset: DataFrame, price_table: Location,
                                 state_dir: str, available_now: bool = True,
-                                files_per_batch: int = 1) -> StreamingQuery:
+                                files_per_batch: int = 1, **pace) -> StreamingQuery:
     """Ingest bars as ``incremental_price_ingest`` does and keep every asset's snapshot current.
 
     The snapshot table is append-only: an initial version of every asset, then,
     per batch, the recomputed snapshots of the assets that gained bars.  The
     current snapshot of an asset is its row from the latest batch.
+
+    A snapshot rests on an asset's last ten days.  These are kept from batch to
+    batch, so that only the first start reads the price history.  Stored bars never
+    change or go, so a late bar can only add a day to the ten or fall before them.
     """
+    lookback = default_lookback_rows()
     initial = _batch_path(state_dir, "snapshot", -1)
     if not path_exists(spark, f"{initial}/_SUCCESS"):
-        _snapshot_of(read_stored(spark, price_table, PRICE_TABLE)).write.mode("overwrite").parquet(initial)
+        recent = _batch_path(state_dir, "recent", -1)
+        latest_dates_slice(read_stored(spark, price_table, PRICE_TABLE), lookback).write.mode("overwrite").parquet(recent)
+        _snapshot_of(spark.read.schema(PRICE_TABLE).parquet(recent)).write.mode("overwrite").parquet(initial)
 
     def refresh(appended: DataFrame, batch_id: int) -> None:
-        path = _batch_path(state_dir, "snapshot", batch_id)
+        if appended.isEmpty():
+            return
+        path = _batch_path(state_dir, "recent", batch_id)
+        known = _recent_bars(spark, state_dir, batch_id).unionByName(appended.select(*PRICE_COLUMNS))
+        latest_dates_slice(known, lookback).write.mode("overwrite").parquet(path)
         touched = appended.select("asset_id").distinct()
-        prices = read_stored(spark, price_table, PRICE_TABLE).join(touched, "asset_id", "left_semi")
-        _snapshot_of(prices).write.mode("overwrite").parquet(path)
+        recent = spark.read.schema(PRICE_TABLE).parquet(path).join(touched, "asset_id", "left_semi")
+        _snapshot_of(recent).write.mode("overwrite").parquet(_batch_path(state_dir, "snapshot", batch_id))
 
     return incremental_price_ingest(spark, landed_dir, asset, price_table, state_dir, available_now, refresh,
-                                    files_per_batch)
+                                    files_per_batch, **pace)
 
 
 SNAPSHOT_SCHEMA = "asset_id bigint, date date, sma_5 double, sma_10 double, rsi double, batch_id int"
@@ -237,7 +293,7 @@ ALERT_SCHEMA = "asset_id bigint, date date, signal string, rsi double, sma_5 dou
 
 
 def streaming_signal_alerts(spark: SparkSession, landed_dir: str, asset: DataFrame, price_table: Location,
-                            state_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                            state_dir: str, available_now: bool = True, files_per_batch: int = 1, **pace) -> StreamingQuery:
     """Ingest bars and log the signals each appended bar raises, batch by batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
         appended = process_price_batch(spark, batch, batch_id, asset, price_table, state_dir)
@@ -246,7 +302,7 @@ def streaming_signal_alerts(spark: SparkSession, landed_dir: str, asset: DataFra
             appended.select("asset_id", "date"), ["asset_id", "date"], "left_anti")
         _log_once(spark, lambda: signals_for_new_bars(before, appended), _batch_path(state_dir, "alerts", batch_id))
 
-    return _run_by_landing(spark, landed_dir, state_dir, process, available_now, files_per_batch)
+    return _run_by_landing(spark, landed_dir, state_dir, process, Pace(available_now, files_per_batch, **pace))
 
 
 def signal_alerts(spark: SparkSession, state_dir: str) -> DataFrame:

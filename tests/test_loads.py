@@ -166,3 +166,53 @@ def test_snapshot_file_loads_once_with_reasons(spark, scratch):
         (day, money("10.51"), None, money("33.34"), 1), (day, None, None, None, 2), (day, None, None, None, 3)]
     assert [(r.ticker, r.reason) for r in spark.read.parquet(rejects).collect()] == [("bbb", "unknown_ticker")]
     assert jobs.load_snapshot_file(spark, f"{scratch}/snapshot", asset, history).count() == 0
+
+
+def test_a_backfill_from_new_bars_equals_a_full_one(spark, scratch):
+    from tests.helpers import price_rows, weekdays
+    days = weekdays(dt.date(2024, 1, 2), 60)
+    bars = {(a, day): row for a in (1, 2, 3) for day, row in zip(days, price_rows(a, [10 + (k * (a + 3)) % 7 for k in range(60)]))}
+    # Asset 1 gains a late bar in the middle and a last one, asset 2 a first one, asset 3 nothing.
+    late = [bars.pop(key) for key in ((1, days[30]), (1, days[59]), (2, days[0]))]
+    histories = []
+    for name in ("full", "changed"):
+        prices, history = f"{scratch}/{name}/prices", f"{scratch}/{name}/history"
+        spark.createDataFrame(list(bars.values()), PRICE_TABLE).write.parquet(prices)
+        spark.createDataFrame([], INDICATOR_TABLE).write.parquet(history)
+        jobs.indicator_backfill(spark, prices, history)
+        new = spark.createDataFrame(late, PRICE_TABLE)
+        new.write.mode("append").parquet(prices)
+        added = jobs.indicator_backfill(spark, prices, history, changed=new if name == "changed" else None)
+        histories.append(sorted(map(tuple, added.collect()), key=str))
+    assert len(histories[0]) == 3 and histories[0] == histories[1]
+
+
+def test_a_series_since_a_change_equals_the_full_one_from_there(spark):
+    from screenlake.operators.indicators import indicator_series, series_since
+    from tests.helpers import prices_df
+    prices = prices_df(spark, {1: [10 + (k * 5) % 7 for k in range(60)], 2: [3.0] * 20})
+    changed = prices.where("asset_id = 1 and date in ('2024-02-20', '2024-03-01')")
+    want = indicator_series(prices).where("asset_id = 1 and date >= '2024-02-20'")
+    assert sorted(map(tuple, series_since(prices, changed).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_load_leaves_the_rows_of_a_bucketed_table_in_place(spark, scratch):
+    from screenlake.operators.loads import new_prices
+    from screenlake.sources.tables import BucketedTable, copy_table, read_stored
+    from tests.helpers import prices_df
+    from tests.test_plans import plan_of
+    table = copy_table(prices_df(spark, {k: [float(x) for x in range(10, 60)] for k in range(1, 20)}),
+                       BucketedTable("prices_in_buckets", ("asset_id", "date"), 8, f"{scratch}/buckets"))
+    asset = spark.createDataFrame([(1, "AAA.DE", None), (99, "NEW", None)], "asset_id long, ticker string, isin string")
+    landed = spark.createDataFrame([bar("AAA.DE", dt.date(2024, 3, 4), 5.0), bar("NEW", dt.date(2024, 3, 4), 6.0)], VENDOR_BARS)
+    assert [r.asset_id for r in jobs.load_prices(spark, landed, asset, table).collect()] == [99]
+    assert jobs.load_prices(spark, landed, asset, table).count() == 0
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        incoming = prices_df(spark, {1: [1.0, 2.0]})
+        plan = plan_of(new_prices(incoming, read_stored(spark, table), (dt.date(2024, 3, 1), dt.date(2024, 3, 8))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = plan[plan.index("prices_in_buckets") - 1500:]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in stored and "PartitionFilters: [isnotnull(month" in stored

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,39 @@ def test_refresh_keeps_latest_snapshot(spark, scratch):
     assert multiset(current) == multiset(expected)
 
 
+def test_refresh_reads_the_price_history_only_once(spark, scratch, monkeypatch):
+    rows = landed_rows()
+    asset, prices = tables(spark, scratch)
+    cut = sorted({r[9] for r in rows})[9]
+    latest = ingest.latest_dates_slice
+    reads = []
+    monkeypatch.setattr(ingest, "latest_dates_slice", lambda df, n: reads.append(any("/price" in f for f in df.inputFiles())) or latest(df, n))
+    for some in ([r for r in rows if r[9] < cut], [r for r in rows if r[9] >= cut]):
+        land(spark, some, f"{scratch}/landing")
+        ingest.streaming_indicator_refresh(spark, f"{scratch}/landing", asset, prices, f"{scratch}/state", files_per_batch=4)
+    assert reads[0] and len(reads) > 3 and not any(reads[1:])
+    current = ingest.current_snapshot(spark, f"{scratch}/state").collect()
+    assert multiset(current) == multiset(I.latest_indicators(spark.read.parquet(prices)).collect())
+
+
+def test_a_stream_that_goes_on_loads_the_newest_landing_once_it_is_quiet(spark, scratch):
+    rows = landed_rows()[:9]
+    asset, prices = tables(spark, scratch)
+    land(spark, rows, f"{scratch}/landing")
+    query = ingest.incremental_price_ingest(spark, f"{scratch}/landing", asset, prices, f"{scratch}/state", available_now=False,
+                                            files_per_batch=9, every="1 second", quiet_seconds=2)
+    try:
+        deadline = time.monotonic() + 90
+        while ingest.appended_bars(spark, f"{scratch}/state").count() < 8 and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert ingest.appended_bars(spark, f"{scratch}/state").count() == 8
+    # A restart finds the landing done.
+    ingest.incremental_price_ingest(spark, f"{scratch}/landing", asset, prices, f"{scratch}/state")
+    assert spark.read.parquet(prices).count() == 12 + 8
+
+
 def brute_force_alerts(seed_rows, appended):
     """Per appended bar, indicators over the bars stored before it landed and dated on or before it."""
     out = []
