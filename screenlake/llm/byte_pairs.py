@@ -49,19 +49,30 @@ def ranges(characters: set[str]) -> str:
     return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
 
+@lru_cache(4)
+def vocabulary(path: str) -> dict[int, bytes]:
+    """The tokens of a rank file: lines of a base64 token and its rank."""
+    with open(path, "rb") as file:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file)}
+
+
+def joined(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairs:
-    """The encoder of a rank file: lines of a base64 token and its rank."""
+    """The encoder of a rank file. It keeps the tokens of the stretches it has met, up to `keep` characters of them."""
 
-    def __init__(self, path: str, keep: int = 1 << 23):
-        with open(path, "rb") as file:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+    def __init__(self, path: str, keep: int = 1 << 21):
+        self.tokens = vocabulary(path)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.codes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.pieces = regex.compile(PIECES.format(L=unicode_class("L"), N=unicode_class("N")), regex.V1)
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.reach = max(self.sizes.values())
         self.halves: dict[int, tuple[int, int]] = {}
-        self.fit = lru_cache(1 << 19)(lambda left, right: self._stay_apart(left, right, len(self.tokens) + 1))
+        self.fit = lru_cache(1 << 17)(lambda left, right: self._stay_apart(left, right, len(self.tokens) + 1))
         self.shorter: dict[int, int | None] = {}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for rank, token in sorted(self.tokens.items()):
@@ -132,9 +143,6 @@ class BytePairs:
             self.known, self.size = {}, 0
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def encoder(path: str) -> BytePairs:
     if path not in _encoders:
@@ -142,20 +150,23 @@ def encoder(path: str) -> BytePairs:
     return _encoders[path]
 
 
-def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", with_bytes: bool = False) -> DataFrame:
     """Per row: its id, and tokens, the ids of its text as little-endian unsigned 32-bit integers.
 
-    ranks is the path of a rank file that every machine has. A null text counts as empty and has no tokens. Rows with
-    equal or null ids stay apart. Other columns are ignored.
+    ranks is the path of a rank file that every machine has. with_bytes adds bytes, what the ids decode to, in the same
+    pass. A null text counts as empty and has no tokens. Rows with equal or null ids stay apart. Other columns are ignored.
     """
-    schema = T.StructType([docs.schema[id_col], T.StructField("tokens", T.BinaryType())])
+    names = ["tokens", "bytes"] if with_bytes else ["tokens"]
+    schema = T.StructType([docs.schema[id_col], *(T.StructField(name, T.BinaryType()) for name in names)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks)
         for batch in batches:
             for part in portions(batch, text_col):
-                tokens = [own.encode(text or "") for text in part[text_col].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part[id_col], pa.array(tokens, pa.binary())], [id_col, "tokens"])
+                columns = [[own.encode(text or "") for text in part[text_col].to_pylist()]]
+                if with_bytes:
+                    columns.append([joined(ids, own.tokens) for ids in columns[0]])
+                yield pa.RecordBatch.from_arrays([part[id_col], *(pa.array(x, pa.binary()) for x in columns)], [id_col, *names])
 
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
@@ -165,6 +176,6 @@ def decoded(tokens: Column | str, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else encoder(ranks).decode(ids) for ids in column.to_pylist()], pa.binary())
+        return pa.array([None if ids is None else joined(ids, vocabulary(ranks)) for ids in column.to_pylist()], pa.binary())
 
     return decode(tokens)

@@ -105,7 +105,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of its byte-level tokens, and digests of their ids and of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    found = byte_pairs.encoded(table(spark, data_dir, "documents"), ranks)
+    found = byte_pairs.encoded(table(spark, data_dir, "documents"), ranks, with_bytes=True)
     return found.select(
         "doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded("tokens", ranks), 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -37,13 +37,14 @@ def test_encoding_equals_merging_by_rank(files):
     for text in made_up_texts(own.ranks, 4000) + [text or "" for text in ODD]:
         ids = own.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == direct.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        assert byte_pairs.joined(ids, own.tokens) == text.encode()
 
 
 def test_tokens_of_a_table_round_trip(spark, files):
     ranks = files["byte_bpe_50k.tiktoken"]
     docs = spark.createDataFrame([(k // 2, text, "clash") for k, text in enumerate(ODD)], "doc_id int, text string, tokens string")
-    got = byte_pairs.encoded(docs, ranks).withColumn("bytes", byte_pairs.decoded("tokens", ranks)).collect()
+    got = byte_pairs.encoded(docs, ranks, with_bytes=True).withColumn("again", byte_pairs.decoded("tokens", ranks)).collect()
+    assert all(r.bytes == r.again for r in got)
     assert Counter((r.doc_id, bytes(r.bytes)) for r in got) == Counter((k // 2, (text or "").encode()) for k, text in enumerate(ODD))
     assert byte_pairs.encoded(docs.where("false"), ranks).collect() == []
 
