@@ -501,3 +501,34 @@ pairs AS (SELECT isin, asset_id, max(len(list_intersect(p.words, a.words)) / len
           FROM products p, named a WHERE len(p.words) > 0 AND len(a.words) > 0 GROUP BY isin, asset_id)
 SELECT isin, asset_id, similarity, (SELECT CAST(sum(n) AS BIGINT) FROM traded t WHERE t.isin = p.isin) AS n_trades
 FROM pairs p WHERE similarity >= 0.5 AND similarity = (SELECT max(similarity) FROM pairs q WHERE q.isin = p.isin)"""
+
+# Audits --------------------------------------------------------------------------
+
+# Lays out every asset on every trading day of its exchange.
+PRICE_GAPS = f"""WITH {_ACCEPTED_BARS},
+exchanges AS (SELECT asset_id, CASE WHEN contains(ticker, '.') THEN split_part(ticker, '.', -1) ELSE '' END AS exchange FROM asset),
+held AS (SELECT DISTINCT asset_id, date FROM (SELECT asset_id, date FROM price_history UNION ALL SELECT asset_id, date FROM winners)
+         SEMI JOIN asset USING (asset_id)),
+days AS (SELECT DISTINCT exchange, date FROM held JOIN exchanges USING (asset_id)),
+spans AS (SELECT asset_id, min(date) AS start, count(*) AS n_bars FROM held GROUP BY asset_id),
+grid AS (
+  SELECT s.asset_id, d.date, s.n_bars, h.date IS NULL AS missing, count(h.date) OVER (PARTITION BY s.asset_id ORDER BY d.date) AS bars_before
+  FROM spans s JOIN exchanges USING (asset_id) JOIN days d USING (exchange)
+  LEFT JOIN held h ON h.asset_id = s.asset_id AND h.date = d.date WHERE d.date >= s.start)
+SELECT asset_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days, bars_before = n_bars AS still_missing
+FROM grid WHERE missing GROUP BY asset_id, bars_before, n_bars"""
+
+RECONCILE_TRADES = f"""WITH {_CHECKED_TRADES},
+exported AS (SELECT account_id, date, time, quantity, price, value, fee, count(*) AS n FROM tchecked
+             WHERE reason IS NULL OR reason = 'unknown_isin' GROUP BY ALL),
+booked AS (SELECT account_id, date, time, quantity, price, value, fee, count(*) AS n FROM booked_trades GROUP BY ALL),
+spans AS (SELECT * FROM (SELECT account_id, min(date) AS first_date FROM exported GROUP BY account_id)
+          JOIN (SELECT account_id, max(date) AS last_date FROM booked GROUP BY account_id) USING (account_id)),
+counts AS (
+  SELECT coalesce(e.account_id, b.account_id) AS account_id, coalesce(e.date, b.date) AS date, coalesce(e.time, b.time) AS time,
+         coalesce(e.quantity, b.quantity) AS quantity, coalesce(e.price, b.price) AS price, coalesce(e.value, b.value) AS value,
+         coalesce(e.fee, b.fee) AS fee, coalesce(e.n, 0) AS n_exported, coalesce(b.n, 0) AS n_booked
+  FROM exported e FULL JOIN booked b ON e.account_id = b.account_id AND e.date = b.date AND e.time = b.time AND e.quantity = b.quantity
+    AND e.price = b.price AND e.value = b.value AND e.fee IS NOT DISTINCT FROM b.fee)
+SELECT c.* FROM counts c JOIN spans s ON c.account_id = s.account_id AND c.date BETWEEN s.first_date AND s.last_date
+WHERE n_exported <> n_booked"""

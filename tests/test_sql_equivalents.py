@@ -32,7 +32,7 @@ PAIRS = {
     "momentum_ranking": sql.MOMENTUM_RANKING, "watchlist_performance": sql.WATCHLIST_PERFORMANCE,
     "signal_backtest": sql.SIGNAL_BACKTEST,
     "trade_signal_review": sql.TRADE_SIGNAL_REVIEW, "portfolio_month_values": sql.PORTFOLIO_MONTH_VALUES,
-    "asset_match_suggestions": sql.ASSET_MATCH_SUGGESTIONS,
+    "asset_match_suggestions": sql.ASSET_MATCH_SUGGESTIONS, "price_gaps": sql.PRICE_GAPS, "reconcile_trades": sql.RECONCILE_TRADES,
     "new_trades": sql.NEW_TRADES, "new_trades_by_asset": sql.NEW_TRADES_BY_ASSET,
 }
 
