@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from screenlake.operators import assets as A, bars as B, indicators as I, loads as L, performance as P, signals as S, trades as T
-from screenlake.operators import audits as _audits, matching as _matching, portfolio as _portfolio, positions as _positions
+from screenlake.operators import audits as _audits, matching as _matching, portfolio as _portfolio, positions as _positions, tuning as _tuning
 from screenlake.operators.momentum import momentum_ranking as _momentum_ranking, momentum_scores
 from screenlake.schemas import BROKER_EXPORT_COLUMNS, VENDOR_BARS
 from screenlake.sources.tables import read_table, stored_price_scan as _stored_price_scan
@@ -279,6 +279,10 @@ def asset_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matching.asset_match_suggestions(_exports(spark, data_dir), _asset(spark, data_dir))
 
 
+def tune_rsi_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuning.tune_rsi_settings(_prices(spark, data_dir))
+
+
 # Audits ----------------------------------------------------------------------
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
