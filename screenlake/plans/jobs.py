@@ -27,9 +27,10 @@ from screenlake.operators.signals import (
     daily_digest, watched_snapshot, watched_snapshot_by_ticker, watchlist_positions,
 )
 from screenlake.operators.assets import watched_tickers
+from screenlake.operators.restatement import corporate_actions, restated_closes
 from screenlake.operators.trades import accepted_trades, check_trades, trade_rejects
 from screenlake.schemas import INDICATOR_COLUMNS, INDICATOR_TABLE, PRICE_TABLE, TRADE_COLUMNS, TRADE_TABLE
-from screenlake.sources.tables import Location, append_rows, path_exists, read_stored
+from screenlake.sources.tables import Location, append_rows, copy_table, path_exists, read_stored
 from screenlake.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from screenlake.sources.staged import read_staged_as_landed, write_staged_bars
 
@@ -164,6 +165,17 @@ def indicator_backfill(spark: SparkSession, price_table: Location, indicator_tab
     return new
 
 
+def restate_price_history(spark: SparkSession, landed: DataFrame, asset: DataFrame, price_table: Location,
+                          restated_table: Location) -> DataFrame:
+    """Write the stored closes, restated for all splits and dividends that landed, to a new table and return it.
+
+    The price table stays as it is.  Later actions change every earlier price, so each run writes the whole history.
+    """
+    actions = corporate_actions(landed, asset)
+    copy_table(restated_closes(read_stored(spark, price_table, PRICE_TABLE), actions), restated_table)
+    return read_stored(spark, restated_table)
+
+
 def load_trades(spark: SparkSession, exports: DataFrame, asset: DataFrame, booked_table: Location,
                 rejects_location: Location | None = None, match_asset: bool = False,
                 fee_fill: float | None = None, strict: bool = False, log_dir: str | None = None) -> DataFrame:

@@ -532,3 +532,15 @@ counts AS (
     AND e.price = b.price AND e.value = b.value AND e.fee IS NOT DISTINCT FROM b.fee)
 SELECT c.* FROM counts c JOIN spans s ON c.account_id = s.account_id AND c.date BETWEEN s.first_date AND s.last_date
 WHERE n_exported <> n_booked"""
+
+RESTATED_CLOSES = f"""WITH {_BARS},
+reported AS (
+  SELECT a.asset_id, TRY_CAST(try_strptime(substr(ts, 1, 10), '%Y-%m-%d') AS DATE) AS date,
+         max(CASE WHEN stock_splits > 0 AND lower(CAST(stock_splits AS VARCHAR)) NOT LIKE '%nan' THEN stock_splits END) AS split,
+         max(CASE WHEN dividends > 0 AND lower(CAST(dividends AS VARCHAR)) NOT LIKE '%nan' THEN dividends END) AS dividend
+  FROM vendor_bars v JOIN asset a ON a.ticker = v.ticker GROUP BY ALL),
+actions AS (
+  SELECT r.asset_id, r.date, CASE WHEN dividend < close_price THEN 1 - dividend / CAST(close_price AS DOUBLE) ELSE 1 END / coalesce(split, 1) AS own
+  FROM reported r ASOF JOIN bars b ON b.asset_id = r.asset_id AND b.date < r.date WHERE split IS NOT NULL OR dividend IS NOT NULL)
+SELECT b.asset_id, b.date, b.close_price, coalesce(product(own), 1) AS factor, CAST(b.close_price AS DOUBLE) * coalesce(product(own), 1) AS adjusted_close
+FROM bars b LEFT JOIN actions a ON a.asset_id = b.asset_id AND a.date > b.date GROUP BY b.asset_id, b.date, b.close_price"""
