@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from screenlake.llm import decontamination, jaccard_join, mixing, toxicity
 from screenlake.llm.queries import table, token_stream
-from screenlake.llm.storage import saved
+from screenlake.llm.storage import free_name, saved
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't hold for toxic."""
     chain = toxicity.train(docs, table(spark, data_dir, "labels"))
-    return toxicity.judged(docs, chain).where("p_toxic < 0.5").select(*docs.columns)
+    names = [free_name(docs, f"p_{category}") for category in chain.categories]
+    return toxicity.judged(docs, chain, names=names).where(F.col(names[-1]) < 0.5).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of texts that share four fifths of their 5-word shingles: one with the smallest id."""
     # Rows may share an id or have none, so the text's hash tells them apart.
-    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
-    marked = docs.withColumn("row", row)
-    groups = saved(jaccard_join.similar_groups(marked.select("row", "text"), "row", shingle=5, similarity=0.8), "groups")
-    kept = marked.join(groups.where("row != component_id").select("row").distinct(), "row", "left_anti")
-    repeated = groups.where("n_shingles > 0 and row = component_id").groupBy("row").count().where("count > 1").select("row")
+    row = free_name(docs, "row")
+    marked = docs.withColumn(row, F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = saved(jaccard_join.similar_groups(marked.select(row, "text"), row, shingle=5, similarity=0.8), "groups")
+    kept = marked.join(groups.where(F.col(row) != F.col("component_id")).select(row).distinct(), row, "left_anti")
+    repeated = groups.where((F.col("n_shingles") > 0) & (F.col(row) == F.col("component_id"))).groupBy(row).count().where("count > 1").select(row)
     if not repeated.isEmpty():
-        once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
-        kept = kept.join(repeated, "row", "left_anti").unionByName(once)
+        once = kept.join(repeated, row, "left_semi").dropDuplicates([row])
+        kept = kept.join(repeated, row, "left_anti").unionByName(once)
     return kept.select(*docs.columns)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from screenlake.llm.storage import saved
+from screenlake.llm.storage import free_name, saved
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: A-Z in lower case, and a space for every other ASCII character that is no digit or letter.
@@ -131,8 +131,8 @@ def without(text: bytes, normal: bytes, runs: list[tuple[int, int]]) -> str:
 
 
 def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id",
-                    item_text: str = "text", window: int = 13, item_bytes: int = 1 << 20) -> DataFrame:
-    """docs with a column `overlap`: n_words, spans, items and kept.
+                    item_text: str = "text", window: int = 13, item_bytes: int = 1 << 20, overlap: str = "overlap") -> DataFrame:
+    """docs with a column, called `overlap` unless told otherwise, of n_words, spans, items and kept.
 
     Words are runs of digits, letters a-z and non-ASCII characters, with A-Z in lower case. spans are the runs of words
     that occurrences of item windows cover, items the distinct ids of the items they belong to, and kept the text
@@ -145,8 +145,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", i
     total = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = max(1, math.ceil(total / item_bytes))
     block = F.pmod(F.xxhash64(item_text), F.lit(blocks))
-    names = [name for name in docs.columns if name != "overlap"]
-    out = docs.select(*names, F.lit(None).cast(f"struct<{RESULT.replace(' long', ':long').replace(' array', ':array').replace(' string', ':string')}>").alias("overlap"))
+    names = [name for name in docs.columns if name != overlap]
+    out = docs.select(*names, F.lit(None).cast(f"struct<{RESULT.replace(' long', ':long').replace(' array', ':array').replace(' string', ':string')}>").alias(overlap))
     for k in range(blocks):
         chosen = [(name, text.encode()) for name, text in items.where(block == k).select(F.col(item_id).cast("string"), item_text).distinct().collect() if text]
 
@@ -154,7 +154,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", i
             automaton = ItemAutomaton([(name, text.translate(NORMAL).split()) for name, text in chosen], window)
             for batch in batches:
                 found = []
-                for text, before in zip(batch[text_col], batch["overlap"]):
+                for text, before in zip(batch[text_col], batch[overlap]):
                     text = (text.as_py() or "").encode()
                     normal = text.translate(NORMAL)
                     words = normal.split()
@@ -165,7 +165,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", i
                         hits |= set(before["items"])
                     found.append({"n_words": len(words), "spans": [{"first": a, "end": b} for a, b in runs],
                                   "items": sorted(hits - {None}), "kept": without(text, normal, runs) if runs else None})
-                yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(found, batch["overlap"].type)], [*names, "overlap"])
+                yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(found, batch[overlap].type)], [*names, overlap])
 
         out = out.mapInArrow(search, out.schema)
         if k + 1 < blocks:
@@ -190,10 +190,11 @@ def remove_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
     With max_words, a document with a longer span counts as over the share. Other documents stay as they are. Columns
     are those of docs. `settings` are those of find_test_items.
     """
-    found = find_test_items(docs, items, text_col, **settings)
-    over = contaminated(share=share)
+    overlap = free_name(docs, "overlap")
+    found = find_test_items(docs, items, text_col, overlap=overlap, **settings)
+    over = contaminated(overlap, share)
     if max_words is not None:
-        over |= F.exists("overlap.spans", lambda span: span["end"] - span["first"] > max_words)
+        over |= F.exists(f"{overlap}.spans", lambda span: span["end"] - span["first"] > max_words)
     if drop:
         return found.where(~over).select(*docs.columns)
-    return found.withColumn(text_col, F.when(over, F.col("overlap.kept")).otherwise(F.col(text_col))).select(*docs.columns)
+    return found.withColumn(text_col, F.when(over, F.col(f"{overlap}.kept")).otherwise(F.col(text_col))).select(*docs.columns)

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from screenlake.llm.storage import saved
+from screenlake.llm.storage import free_name, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -101,13 +101,16 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """docs as the mixture has them: a row for each copy of a document, with the words that are taken.
 
     A copy that is taken whole keeps its text; otherwise the taken words are joined by one space. Documents without
-    taken words go. Other columns stay as they are. `settings` are those of mixture.
+    taken words go. Other columns stay as they are. Rows that share an id but not a text are documents of their own.
+    `settings` are those of mixture.
     """
-    _, taken = mixture(docs, id_col, text_col, **settings)
-    runs = taken.groupBy("id", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("mix_runs"), F.sum("n_words").alias("mix_words"))
+    own, mix = free_name(docs, "mix_own"), free_name(docs, "mix")
+    named = docs.withColumn(own, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    _, taken = mixture(named, own, text_col, **settings)
+    runs = taken.groupBy("id", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("runs"), F.sum("n_words").alias("words"))
     words = F.split(F.regexp_replace(F.col(text_col), rf"^{SPACE}|{SPACE}$", ""), SPACE)
-    cut = lambda words: F.transform("mix_runs", lambda run: F.slice(words, (run["first"] + 1).cast("int"), run["n_words"].cast("int")))
+    cut = lambda words: F.transform(f"{mix}.runs", lambda run: F.slice(words, (run["first"] + 1).cast("int"), run["n_words"].cast("int")))
     some = F.array_join(F.flatten(once(words, cut)), " ")
-    joined = docs.join(runs.withColumnRenamed("id", "mix_id"), F.col(id_col).eqNullSafe(F.col("mix_id")))
-    text = F.when(F.col("mix_words") == F.regexp_count(text_col, F.lit(WORD)), F.col(text_col)).otherwise(some)
+    joined = named.join(runs.select(F.col("id").alias(own), F.struct("runs", "words").alias(mix)), own)
+    text = F.when(F.col(f"{mix}.words") == F.regexp_count(text_col, F.lit(WORD)), F.col(text_col)).otherwise(some)
     return joined.withColumn(text_col, text).select(*docs.columns)

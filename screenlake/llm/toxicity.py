@@ -138,9 +138,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("qual
     return Chain(categories).fit(words, np.array([row[1:-1] for row in rows], float).reshape(len(rows), len(categories)))
 
 
-def judged(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
-    """docs with a column p_<category> for each category of the chain: its probability. Null counts as empty."""
-    names = [f"p_{category}" for category in chain.categories]
+def judged(docs: DataFrame, chain: Chain, text_col: str = "text", names: Sequence[str] | None = None) -> DataFrame:
+    """docs with a column for each category of the chain: its probability. Null counts as empty.
+
+    The columns are called p_<category> unless `names` are given, and replace those of docs with the same names.
+    """
+    names = list(names or (f"p_{category}" for category in chain.categories))
     kept = [name for name in docs.columns if name not in names]
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 

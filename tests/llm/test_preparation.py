@@ -127,3 +127,16 @@ def test_classifier_chain_on_held_out_texts(spark):
     assert np.mean([(r.p_toxic >= 0.5) == r.toxic and (r.p_quality >= 0.5) == r.quality for r in judged]) > 0.97
     nothing = toxicity.train(table.select("doc_id", "text"), table.limit(0).select("doc_id", "quality", "toxic"))
     assert toxicity.judged(table.limit(2), nothing).count() == 2
+
+
+def test_columns_with_clashing_names_and_rows_that_share_an_id_stay_apart(spark):
+    clashing = ["id", "copy", "row", "mix", "mix_own", "overlap"]
+    rows = [(k // 2, "some words of text " * (k + 1), "a", *(f"{name} {k}" for name in clashing)) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, " + ", ".join(f"{name} string" for name in clashing))
+    items = spark.createDataFrame([(1, "nothing here")], "item_id int, text string")
+    assert sorted(map(tuple, decontamination.remove_test_items(docs, items).collect())) == sorted(rows)
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    sizes = {row[3]: len(row[1].split()) for row in rows}
+    for row in mixed.groupBy(*clashing).agg(F.sum(F.regexp_count("text", F.lit(r"\w+"))).alias("taken")).collect():
+        assert row.taken <= 2 * sizes[row.id] and row.overlap.split()[1] == row.mix.split()[1] == row.id.split()[1]
