@@ -1,9 +1,10 @@
 """Group documents by the Jaccard similarity of their word shingles: an exact join in the metric space of sets.
 
 Sets that are alike agree entirely on at least one of a number of hash-chosen parts, so documents are tied into regions
-by the hashes of their parts. A region that is too large for one task is divided among pivots: every set goes to its
-nearest pivot and, by the triangle inequality, to each other pivot that could hold a set within reach. Regions are
-divided again until they are small, and small regions are joined by exact intersection sizes.
+by the hashes of their parts. A passage that very many documents share can tie unlike sets into one large region, which
+the rarest shingles of its sets take apart. A region that is still too large for one task is divided among pivots: every
+set goes to its nearest pivot and, by the triangle inequality, to each other pivot that could hold a set within reach.
+Regions are divided again until they are small, and small regions are joined by exact intersection sizes.
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def candidate_links(docs: DataFrame, size: int, similarity: float, buckets: int,
                 keys, nodes, many = keys[sent], nodes[sent], many[sent]
                 cuts = buckets_of(keys, buckets)
                 kept = np.flatnonzero(np.diff(cuts))
-                packed = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in kept] for x in (keys, nodes, many)]
+                # A bucket fixes the high bits of its keys. Half a key tells them apart well enough, as candidates are checked.
+                packed = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in kept] for x in (keys.astype(np.uint32), nodes, many)]
                 # Links found here go to a bucket below zero, where they only pass through.
                 yield pa.RecordBatch.from_pydict({
                     "bucket": [*kept.tolist(), -1 - int(keys[0] % np.uint64(buckets)) if len(keys) else -1],
@@ -138,7 +140,7 @@ def candidate_links(docs: DataFrame, size: int, similarity: float, buckets: int,
 
     def link(table: pa.Table) -> pa.Table:
         known = table["bucket"][0].as_py() < 0
-        keys = np.concatenate(unpack(table["keys"], np.int64 if known else np.uint64))
+        keys = np.concatenate(unpack(table["keys"], np.int64 if known else np.uint32))
         nodes = np.concatenate(unpack(table["nodes"], np.int64))
         if known:
             return pa.table({"a": keys, "b": nodes, "sure": np.ones(len(keys), bool)})
@@ -224,6 +226,30 @@ def linked(sets: Sets, rows: np.ndarray, similarity: float) -> np.ndarray:
     return labels
 
 
+def rare_links(members: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that tie together all sets that are alike, by the rarest shingles of each member (node, text).
+
+    With all shingles in one order, the first that two sets share stands near the start of both: if they are alike, at
+    most as many stand before it as a set may have for itself. Rare ones come first, so common passages tie nothing.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in hashing.portions(batch, "text"):
+                sets = Sets(rows["text"], size)
+                yield pa.RecordBatch.from_pydict({"node": rows["node"].take(pa.array(sets.rows)), "size": sets.sizes[sets.rows], "shingle": sets.values.view(np.int64)})
+
+    held = members.select("node", "text").mapInArrow(shingles, "node long, size long, shingle long")
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("node")
+    # Shingles that only one set holds come first of all and need no rows here.
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
+    needed = F.ceil(F.col("size") * round(similarity * 100) / 100 - 1e-9)
+    early = held.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= F.col("size") - needed + 1)
+    heads = early.groupBy("shingle").agg(F.min("node").alias("b"))
+    return early.join(heads, "shingle").select(F.col("node").alias("a"), "b")
+
+
 def divided(members: DataFrame, size: int, similarity: float, pivots: int) -> DataFrame:
     """Members (region, node, text) of large regions, dealt to the neighbourhoods of a few pivots of each region."""
     by_hash = Window.partitionBy("region").orderBy(F.xxhash64("node", "region"), "node")
@@ -301,11 +327,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     regions = components(likely(links, sketches, similarity)).withColumnRenamed("component", "region")
     # One document stands for all that have its set. Its id alone may belong to rows with other sets, or be null.
     chosen = profiles.groupBy("node").agg(F.min("id").alias("first")).join(regions, "node")
+    # Tables of a few numbers a set are written first, so that Spark knows their size when it plans a join with the texts.
+    chosen = saved(chosen, "chosen")
     texts = docs.mapInArrow(keyed, f"id {kind}, node long, text string").join(chosen, "node").where(F.col("id").eqNullSafe(F.col("first")))
     members = saved(texts.select("region", "node", "text").dropDuplicates(["region", "node"]), "members")
     joined, sized = [], members.groupBy("region").count()
+    tied = saved(sized.where(F.col("count") > region_limit), "regions")
+    if not tied.isEmpty():
+        mixed = members.join(tied, "region", "left_semi").select("node", "text")
+        parts = components(rare_links(mixed, shingle, similarity)).withColumnRenamed("component", "region")
+        members = saved(members.join(tied, "region", "left_anti").unionByName(mixed.join(parts, "node")), "members")
+        sized = members.groupBy("region").count()
     while True:
-        large = sized.where(F.col("count") > region_limit)
+        large = saved(sized.where(F.col("count") > region_limit), "regions")
         joined.append(members.join(large, "region", "left_anti").select("region", "node", "text"))
         if large.isEmpty():
             break
