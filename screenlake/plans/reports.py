@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from screenlake.operators import assets as A, bars as B, indicators as I, loads as L, performance as P, signals as S, trades as T
-from screenlake.operators import audits as _audits, matching as _matching, portfolio as _portfolio, positions as _positions, tuning as _tuning
+from screenlake.operators import audits as _audits, gains as _gains, matching as _matching, portfolio as _portfolio, positions as _positions, tuning as _tuning
 from screenlake.operators.momentum import momentum_ranking as _momentum_ranking, momentum_scores
 from screenlake.schemas import BROKER_EXPORT_COLUMNS, VENDOR_BARS
 from screenlake.sources.tables import read_table, stored_price_scan as _stored_price_scan
@@ -266,6 +266,10 @@ def trade_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positions.trade_positions(read_table(spark, data_dir, "booked_trades"))
 
 
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _gains.realised_gains(read_table(spark, data_dir, "booked_trades"))
+
+
 def trade_signal_review(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = read_table(spark, data_dir, "booked_trades")
     return _portfolio.trade_signal_review(trades, I.indicator_series(_prices(spark, data_dir)))
