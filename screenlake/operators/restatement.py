@@ -26,9 +26,11 @@ def restated_closes(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """
     bars = one_bar_per_day(prices).select("asset_id", "date", "close_price")
     before = as_of(actions, bars, "asset_id", ["close_price"], strictly_before=True)
-    paid = F.col("dividend") / F.col("close_price").cast("double")
+    # Closes under half a cent are stored as 0, and no dividend is below that, so nothing is divided by it.
+    close = F.col("close_price").cast("double")
+    left = F.when(F.col("dividend") < close, 1 - F.col("dividend") / close).otherwise(1.0)
     factors = (actions.join(before, ["asset_id", "date"])
-               .select("asset_id", "date", (F.when(paid < 1, 1 - paid).otherwise(1.0) / F.coalesce("split", F.lit(1.0))).alias("own")))
+               .select("asset_id", "date", (left / F.coalesce("split", F.lit(1.0))).alias("own")))
     later = Window.partitionBy("asset_id").orderBy(F.desc(F.unix_date("date"))).rangeBetween(Window.unboundedPreceding, -1)
     both = bars.withColumn("is_bar", F.lit(True)).unionByName(factors.withColumn("is_bar", F.lit(False)), allowMissingColumns=True)
     return (both.withColumn("factor", F.coalesce(F.product("own").over(later), F.lit(1.0))).where("is_bar")

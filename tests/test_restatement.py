@@ -30,6 +30,14 @@ def test_earlier_closes_follow_splits_and_dividends(spark):
     assert [round(row[4], 12) for row in found] == [9.0, 9.0, 9.0, 9.0, 9.0, 9.0, 5.0, 5.0]
 
 
+def test_dividend_after_a_close_of_zero_is_ignored(spark):
+    days = weekdays(dt.date(2024, 1, 2), 3)
+    landed = spark.createDataFrame([action("A", days[1], dividend=0.5), action("A", days[2], split=2.0)], VENDOR_BARS)
+    asset = spark.createDataFrame([(1, "A")], "asset_id long, ticker string")
+    found = restated_closes(prices_df(spark, {1: [0.0, 4.0, 2.0]}), corporate_actions(landed, asset)).orderBy("date").collect()
+    assert [(row.factor, row.adjusted_close) for row in found] == [(0.5, 0.0), (0.5, 2.0), (1.0, 2.0)]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_the_job_writes_what_the_sql_states(spark, request, scratch, folder):
     path = request.getfixturevalue(folder)
