@@ -328,7 +328,9 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
         checked = check_trades(batch, asset).checkpoint()
         trade_rejects(checked).write.mode("overwrite").parquet(_batch_path(state_dir, "rejects", batch_id))
         accepted = accepted_trades(checked)
-        booked = read_stored(spark, booked_table, TRADE_TABLE)
+        # A batch holds few of all accounts, and only their booked trades can match.
+        booked = read_stored(spark, booked_table, TRADE_TABLE).join(
+            accepted.select("account_id").distinct(), "account_id", "left_semi")
         new_trades(accepted, booked, match_asset, date_bounds(accepted)).write.mode("overwrite").parquet(log_path)
     log = spark.read.schema(TRADE_TABLE).parquet(log_path).select(*TRADE_COLUMNS)
     if replay:
@@ -338,20 +340,28 @@ def process_trade_batch(spark: SparkSession, batch: DataFrame, batch_id: int, as
     return log
 
 
-def trade_stream(spark: SparkSession, export_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Broker export CSVs as a stream of 19 positional text columns, one export per batch."""
+def trade_stream(spark: SparkSession, export_dir: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Broker export CSVs as a stream of 19 positional text columns, each export whole within one batch.
+
+    A batch takes ``files_per_batch`` exports or, if ``bytes_per_batch`` is given, as many as have that size together.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}
     raw = (spark.readStream.schema(BROKER_EXPORT_TEXT).option("header", True).option("escape", '"').option("mode", "FAILFAST")
-           .option("columnPruning", False).option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
+           .option("columnPruning", False).options(**limit).csv(export_dir))
     return raw.select(account_from_path().alias("account_id"), *BROKER_EXPORT_TEXT.fieldNames())
 
 
 def incremental_trade_ingest(spark: SparkSession, export_dir: str, asset: DataFrame, booked_table: Location,
-                             state_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Stream broker exports into booked trades, one export per batch, restartably."""
+                             state_dir: str, available_now: bool = True, files_per_batch: int = 1,
+                             bytes_per_batch: int | None = None) -> StreamingQuery:
+    """Stream broker exports into booked trades, restartably, one export per batch unless asked for more.
+
+    Each batch looks its accounts up in the booked trades, so many small exports are best taken by ``bytes_per_batch``.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_trade_batch(spark, batch, batch_id, asset, booked_table, state_dir)
 
-    return _run(trade_stream(spark, export_dir, files_per_batch), handle, f"{state_dir}/checkpoint", available_now)
+    return _run(trade_stream(spark, export_dir, files_per_batch, bytes_per_batch), handle, f"{state_dir}/checkpoint", available_now)
 
 
 def appended_trades(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -179,6 +179,23 @@ def test_trade_stream_restarts_and_equals_one_load(spark, scratch):
     assert multiset(streamed) == multiset(once) and len(once) == 6
 
 
+def test_small_exports_share_a_batch_by_size(spark, scratch):
+    asset = spark.createDataFrame([(1, "AAA.DE", "XS0000000001"), (2, "BBB", "XS0000000002")],
+                                  "asset_id long, ticker string, isin string")
+    for account in (41, 42, 43):
+        write(f"{scratch}/exports", f"{account}.csv", EXPORT)
+    outcomes, batches = [], []
+    for size in (1, 1 << 20):
+        work = f"{scratch}/{size}"
+        spark.createDataFrame([], TRADE_TABLE).write.parquet(f"{work}/booked")
+        ingest.incremental_trade_ingest(spark, f"{scratch}/exports", asset, f"{work}/booked", f"{work}/state",
+                                        bytes_per_batch=size).awaitTermination()
+        outcomes.append(multiset(ingest.appended_trades(spark, f"{work}/state").collect()))
+        batches.append(spark.read.parquet(f"{work}/state/appended").select("batch_id").distinct().count())
+    assert outcomes[0] == outcomes[1] and sum(outcomes[0].values()) == 9
+    assert batches == [3, 1]
+
+
 def test_landing_split_over_files_is_loaded_whole(spark, scratch):
     """One landing in two files, the better bar in the second: prices and alerts equal those of one file."""
     landed = dt.datetime(2024, 3, 1, 5)
