@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import without_near_copies
 from screenlake.llm import repeated_bytes
-from screenlake.llm.jaccard_join import similar_groups
+from screenlake.llm.jaccard_join import Sets, likely, rare_links, similar_groups
 from screenlake.llm.phrase_dedup import remove_repeated_phrases
 from screenlake.llm.repeated_bytes import remove_repeated_bytes, slices
 from screenlake.llm.suffix_arrays import permuted_common_prefixes, suffix_array
@@ -112,6 +113,17 @@ def test_groups_match_brute_force(spark, shingle, percent, limit):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_rare_shingles_tie_no_chain_of_unlike_texts(spark):
+    """Each text shares half its words with the one before and half with the next; one has a near copy."""
+    halves = [" ".join(f"w{k}_{j}" for j in range(60)) for k in range(31)]
+    texts = [f"{a} {b}" for a, b in zip(halves, halves[1:])]
+    texts.append(texts[9] + " end")
+    sets = Sets(pa.array(texts), 5)
+    sketches = spark.createDataFrame(list(zip(range(31), sets.sizes.tolist(), map(bytearray, sets.sketches()))), "node long, n_shingles long, sketch binary")
+    links = rare_links(spark.createDataFrame(list(enumerate(texts)), "node long, text string"), 5, 0.8)
+    assert {tuple(sorted(link)) for link in likely(links, sketches, 0.8).collect() if link.a != link.b} == {(9, 30)}
+
+
 def test_rows_that_share_an_id_or_have_none_are_grouped_by_text(spark):
     words = [f"w{k}" for k in range(400)]
     long, other, third = " ".join(words[:100]), " ".join(words[100:200]), " ".join(words[200:300])
