@@ -3,12 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from screenlake.llm import decontamination, fingerprints, mixing, pseudonyms, quotes, toxicity
 from screenlake.llm.range_coder import decode, encode
-from screenlake.llm.token_files import read_token_files, write_token_files
+from screenlake.llm.token_files import Encoder, read_token_files, write_token_files
 
 
 def test_test_items_are_found_whole_or_by_window(spark):
@@ -49,6 +50,22 @@ def test_token_files_equal_direct_encoding(spark, scratch):
         start += len(ids)
 
 
+def test_kept_words_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = "abcdeé"
+    made_up = ["".join(letters[k // 6**n % 6] for n in range(4)) for k in range(1296)]
+    odd = ["DON'T", "it's.", "a's's", "x<|endoftext|>,", "J\u030cab", "A1b2..", "a\u00a0b", "don'''", "\u0130I", "..", None, ""]
+    texts = [f"{word} {word.upper()}!! {made_up[k // 2]}." for k, word in enumerate(made_up)] + odd
+    encoder, direct = Encoder(path, words_apart=True, keep=500), Tokenizer.from_file(path)
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        found = encoder(pa.array(some, pa.string()))
+        assert [part.tolist() for part in np.split(found.ids, found.bounds[1:-1])] == [direct.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert len(encoder.words) == len(set(encoder.words.to_pylist())) <= 500 + 4 * 100
+
+
 def test_mixture_meets_targets_and_takes_nothing_more_than_twice(spark):
     rows = [(k, "w " * (k % 90), ["a", "b", None][min(k % 10, 2)]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
