@@ -1,6 +1,7 @@
 """Cleaning, mixing and tokenizing operators, on small rows made up for the tests."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,18 @@ def test_kept_words_have_the_ids_of_whole_texts():
         assert len(encoder.words) == len(set(encoder.words.to_pylist())) <= 500 + 4 * 100
 
 
+def test_coding_a_segment_takes_little_memory():
+    tokens = np.random.default_rng(1).integers(0, 3000, 1 << 20).astype(np.uint32)
+    tracemalloc.start()
+    coded = encode(tokens, 1024)
+    most = [tracemalloc.get_traced_memory()[1]]
+    tracemalloc.reset_peak()
+    assert (decode(*coded, len(tokens), 1024) == tokens).all()
+    most.append(tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert max(most) < 21 * len(tokens)
+
+
 def test_mixture_meets_targets_and_takes_nothing_more_than_twice(spark):
     rows = [(k, "w " * (k % 90), ["a", "b", None][min(k % 10, 2)]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
