@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from screenlake.llm import decontamination, fingerprints, mixing, pseudonyms, quotes, toxicity
+from screenlake.llm import decontamination, fingerprints, hashing, mixing, pseudonyms, quotes, toxicity
 from screenlake.llm.range_coder import decode, encode
 from screenlake.llm.token_files import Encoder, read_token_files, write_token_files
 
@@ -27,6 +27,19 @@ def test_test_items_are_found_whole_or_by_window(spark):
     assert cut.text == "the  and more"
 
 
+def test_memory_freed_by_earlier_batches_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    batch = pa.RecordBatch.from_pydict({"text": ["some words"]})
+    earlier = [pa.array([bytes(1 << 20)]) for _ in range(256)]
+    held = resident()
+    del earlier
+    assert len(list(hashing.portions(batch, "text"))) == 1
+    assert resident() < held - 200
+
+
 def test_range_coder_round_trips_and_notices_damage():
     rng = np.random.default_rng(1)
     for size, block, ids in ((1, 1, 1), (700, 64, 3), (700, 200, 49_000)):
