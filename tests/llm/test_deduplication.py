@@ -9,7 +9,7 @@ import pytest
 
 from corpus_pipeline import without_near_copies
 from screenlake.llm import repeated_bytes
-from screenlake.llm.jaccard_join import Sets, likely, rare_links, similar_groups
+from screenlake.llm.jaccard_join import Sets, likely, rare_links, similar_groups, texts_of
 from screenlake.llm.phrase_dedup import remove_repeated_phrases
 from screenlake.llm.repeated_bytes import remove_repeated_bytes, slices
 from screenlake.llm.suffix_arrays import permuted_common_prefixes, suffix_array
@@ -124,6 +124,16 @@ def test_rare_shingles_tie_no_chain_of_unlike_texts(spark):
     assert {tuple(sorted(link)) for link in likely(links, sketches, 0.8).collect() if link.a != link.b} == {(9, 30)}
 
 
+def test_only_texts_that_may_be_alike_are_moved(spark):
+    texts = [f"a{k} b{k} c{k} d{k}" for k in range(500)] + [None, ""]
+    nodes = Sets(pa.array(texts), 3).nodes().tolist()
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for chosen, most, passed in ((range(0, 500, 50), 1 << 26, 40), (range(0, 500, 2), 128, 502), ([], 1 << 26, 0)):
+        wanted = spark.createDataFrame([(nodes[k],) for k in chosen], "node long")
+        found = {r.id: (r.node, r.text) for r in texts_of(docs, wanted, 3, most).collect()}
+        assert {k: (nodes[k], texts[k]) for k in chosen}.items() <= found.items() and len(found) <= passed
+
+
 def test_rows_that_share_an_id_or_have_none_are_grouped_by_text(spark):
     words = [f"w{k}" for k in range(400)]
     long, other, third = " ".join(words[:100]), " ".join(words[100:200]), " ".join(words[200:300])
